@@ -22,6 +22,11 @@ def parquet_overwrite(df: DataFrame, path: str, compression: str = "snappy") ->
     df.write.mode("overwrite").option("compression", compression).parquet(path)
 
 
+def parquet_append(df: DataFrame, path: str, compression: str = "snappy") -> None:
+    """Append rows to an unpartitioned table."""
+    df.write.mode("append").option("compression", compression).parquet(path)
+
+
 def parquet_append_partitions(df: DataFrame, path: str, cols: Sequence[str], compression: str = "snappy") -> None:
     """Append rows into ``col=value`` partition folders."""
     _clustered(df, cols).write.mode("append").option("compression", compression).partitionBy(*cols).parquet(path)
