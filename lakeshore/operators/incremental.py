@@ -98,7 +98,7 @@ def earliest_named_date(files: DataFrame, pattern: str, default: _dt.date, name_
 
     ``pattern`` must match the whole name, e.g. ``^cards_(\\d{4}-\\d{2}-\\d{2})\\.csv$``.
     """
-    day = F.to_date(F.regexp_extract(F.col(name_col), pattern, 1), "yyyy-MM-dd")
+    day = F.try_to_date(F.regexp_extract(F.col(name_col), pattern, 1), "yyyy-MM-dd")
     matched = files.where(F.col(name_col).rlike(pattern)).select(day.alias("d"))
     return matched.agg(F.coalesce(F.min("d"), F.lit(default)).alias("earliest_date"))
 
@@ -120,7 +120,7 @@ def new_keys_only(source: DataFrame, target: DataFrame | None, keys: Sequence[st
             raise ValueError(f"NULL key {keys} in the {side}")
     if target is None:
         return source
-    return source.join(target.select(*keys).distinct(), keys, "left_anti")
+    return source.join(target.select(*keys).distinct(), keys, "left_anti").select(*source.columns)
 
 
 def apply_assignments(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
