@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Timestamp text in landed JSON: ISO 8601 with microseconds and zone offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def _clustered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.repartition(*[F.col(c) for c in cols]) if cols else df
 
@@ -72,10 +76,14 @@ def csv_write(df: DataFrame, path: str, cols: Sequence[str] = (), mode: str = "a
 
 
 def json_lines_replace_partitions(df: DataFrame, path: str, cols: Sequence[str]) -> None:
-    """Write JSON lines (one object per line), replacing the partitions present."""
+    """Write JSON lines (one object per line), replacing the partitions present.
+
+    Timestamps keep microseconds (``JSON_TIMESTAMP_FORMAT``).
+    """
     (
         _clustered(df, cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .partitionBy(*cols)
         .json(path)
     )
