@@ -89,7 +89,7 @@ def export_layout(df: DataFrame, path: str, layout: str, partition_col: str = "e
     """
     writer_df = df
     if layout == "single":
-        writer_df = df.coalesce(1)
+        writer_df = df.repartition(1)
         cols: tuple = ()
     elif layout == "partitioned":
         cols = (partition_col,)

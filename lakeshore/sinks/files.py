@@ -1,8 +1,10 @@
 """File sinks for the lake: Parquet, CSV, JSON lines and sorted tables.
 
-Every function takes any Hadoop URI. Partitioned writes cluster rows by the
-partition columns first, so each task writes few files per partition instead
-of one file per (task, partition) pair.
+Every function takes any Hadoop URI. Partitioned writes are clustered by the
+partition columns with Spark's ``REBALANCE`` hint first: each task then
+writes few files per partition instead of one file per (task, partition)
+pair, and adaptive execution splits a partition value that holds a large
+share of the rows over several tasks instead of pinning it to one.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _clustered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.repartition(*[F.col(c) for c in cols]) if cols else df
+    return df.hint("rebalance", *cols) if cols else df
 
 
 def parquet_overwrite(df: DataFrame, path: str, compression: str = "snappy") -> None:
