@@ -72,3 +72,8 @@ def day_start_epoch(c) -> Column:
 def day_path(c, prefix: str = "dt=") -> Column:
     """Landing folder name of a day, e.g. ``dt=2026-02-14``."""
     return F.concat(F.lit(prefix), F.date_format(_col(c), "yyyy-MM-dd"))
+
+
+def hour_bucket_shift(c, hours: int) -> Column:
+    """The timestamp truncated to its hour, minus ``hours`` hours."""
+    return F.date_trunc("hour", _col(c)) - F.make_dt_interval(F.lit(0), F.lit(hours))

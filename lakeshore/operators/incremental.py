@@ -165,3 +165,14 @@ def hashed_lookup(patterns: DataFrame, pattern_col: str, hash_col: str = "place_
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows per physical partition, to see how rows spread after a repartition."""
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def row_count_audit(df: DataFrame, date_col: str, mart_name: str, run_time) -> DataFrame:
+    """Audit rows: mart name, date, row count per date and the run time as text."""
+    counts = df.groupBy(date_col).agg(F.count(F.lit(1)).alias("total_rows"))
+    return counts.select(
+        F.lit(mart_name).alias("datamart_name"),
+        F.col(date_col).cast("string").alias("load_date"),
+        "total_rows",
+        F.lit(run_time.strftime("%Y-%m-%d %H:%M:%S.%f")).alias("created_at"),
+    )

@@ -1,0 +1,22 @@
+"""Sorts and top-k."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sort_desc(df: DataFrame, col: str, tie_break: Sequence[str] = ()) -> DataFrame:
+    """Order by ``col`` descending, then by ``tie_break`` ascending (NULLs last)."""
+    return df.orderBy(F.col(col).desc(), *[F.col(c).asc_nulls_last() for c in tie_break])
+
+
+def top_k(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` greatest rows by ``order`` (descending, NULLs last).
+
+    Spark plans ``orderBy(...).limit(k)`` as a per-task top-k followed by a
+    merge of ``k`` rows per task, so the whole input is never sorted.
+    """
+    return df.orderBy(*[F.col(c).desc_nulls_last() for c in order]).limit(k)

@@ -1,0 +1,62 @@
+"""Projections, filters and flags.
+
+Each function is a ``DataFrame -> DataFrame`` transform for ``df.transform``.
+Casts use ``try_cast`` so that a bad value becomes NULL instead of failing
+the job under ANSI mode.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def rename_and_drop(df: DataFrame, renames: Mapping[str, str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
+    """Rename columns (``old -> new``) and drop others."""
+    out = df.withColumnsRenamed(dict(renames)) if renames else df
+    return out.drop(*drop) if drop else out
+
+
+def typed_projection(df: DataFrame, specs: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Select ``(path, type, name)`` triples; unreadable values become NULL.
+
+    ``path`` may be dotted (``map.summary_polyline``).
+    """
+    return df.select(*[F.col(path).try_cast(dtype).alias(name) for path, dtype, name in specs])
+
+
+def expand_struct(df: DataFrame, struct_col: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Columns of a struct as top-level columns (``select("s.*")``), plus ``keep``."""
+    return df.select(*keep, f"{struct_col}.*")
+
+
+def with_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    """Add or replace computed columns, for example a literal run date."""
+    return df.withColumns(dict(exprs))
+
+
+def where(df: DataFrame, predicate: str | Column) -> DataFrame:
+    """Filter on a SQL expression or a column predicate."""
+    return df.where(predicate if isinstance(predicate, Column) else F.expr(predicate))
+
+
+def where_null(df: DataFrame, col: str, is_null: bool = True) -> DataFrame:
+    """Rows where ``col`` (a column or struct) is NULL, or is not."""
+    return df.where(F.col(col).isNull() if is_null else F.col(col).isNotNull())
+
+
+def where_in_and_multiple(df: DataFrame, col: str, values: Sequence, key: str, every: int) -> DataFrame:
+    """Rows whose ``col`` is in ``values`` and whose ``key`` is a multiple of ``every``."""
+    return df.where(F.col(col).isin(*values) & (F.col(key) % every == 0))
+
+
+def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replace NULL per column; empty strings stay as they are."""
+    return df.fillna(dict(defaults))
+
+
+def flag(cond: Column) -> Column:
+    """A boolean flag that is false, never NULL, where ``cond`` is NULL."""
+    return F.coalesce(cond, F.lit(False))

@@ -22,6 +22,7 @@ from lakeshore.functions.text import is_plain_integer
 from lakeshore.functions.time import parse_local_timestamp
 from lakeshore.operators.aggregates import latest_per_key
 from lakeshore.operators.incremental import new_keys_only
+from lakeshore.sinks.topics import keyed_json_messages
 from lakeshore.sinks.files import json_lines_replace_partitions, parquet_append, parquet_replace_table_partitioned
 from lakeshore.sources.files import parquet_if_exists
 from lakeshore.tables import read_table
@@ -121,17 +122,13 @@ def activity_messages(feed: DataFrame) -> DataFrame:
     Every column except the landing day goes into the value; nested objects,
     lists and non-ASCII text are kept and NULL is written as JSON null.
     """
-    payload = F.struct(*[F.col(c) for c in feed.columns if c != "dt"])
-    return feed.select(
-        F.col("id").cast("string").alias("key"),
-        F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"),
-    )
+    return keyed_json_messages(feed, "id", exclude=("dt",))
 
 
 def activity_topic_publish(spark: SparkSession, tables: str, topic_path: str | None = None) -> DataFrame:
     """Publish every fetched activity as a keyed JSON message.
 
-    With a Kafka broker use ``lakeshore.sources.topics.publish`` (acks=all);
+    With a Kafka broker use ``lakeshore.sinks.topics.publish`` (acks=all);
     here the messages go to a topic folder with the same columns.
     """
     session.prepare(spark)

@@ -1,0 +1,28 @@
+"""Small generated inputs: literal dimensions and number series crossed with names."""
+
+from __future__ import annotations
+
+import datetime as _dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small dimension from literal rows (a few entries, e.g. region codes)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def series_expand(spark: SparkSession, n: int, names: Sequence[str], day: _dt.date | None = None,
+                  num_partitions: int | None = None) -> DataFrame:
+    """``n`` ids crossed with ``names``: ``id`` 0..n-1, ``name``, and ``dt`` when given.
+
+    The series is generated in parallel by ``spark.range`` and each id is
+    expanded with ``explode``, so nothing is built on the driver.
+    """
+    ids = spark.range(0, n, numPartitions=num_partitions) if num_partitions else spark.range(0, n)
+    out = ids.select("id", F.explode(F.array(*[F.lit(x) for x in names])).alias("name"))
+    if day is not None:
+        out = out.withColumn("dt", F.lit(day).cast("date"))
+    return out
