@@ -50,9 +50,20 @@ DRAIN_COLUMNS = ["partition", "offset", "key", "id", "name", "sport_type", "star
 # Silver
 
 
-def latest_landings(feed: DataFrame) -> DataFrame:
-    """One feed row per activity: its latest landing day, then the larger kudos count."""
-    return latest_per_key(feed, ["id"], [F.col("dt"), F.col("kudos_count")])
+# Feed columns the silver table reads; projecting them before the per-key
+# aggregate keeps the scan narrow (the aggregate's struct hides later pruning).
+SILVER_INPUTS = ["id", "dt", "name", "sport_type", "start_date_local", "moving_time", "elapsed_time", "distance",
+                 "total_elevation_gain", "average_speed", "max_speed", "start_latlng", "end_latlng",
+                 "summary_polyline", "has_heartrate", "device_name", "kudos_count"]
+
+
+def latest_landings(feed: DataFrame, columns=None) -> DataFrame:
+    """One feed row per activity: its latest landing day, then the larger kudos count.
+
+    Only ``columns`` (default: what the silver table needs) are carried.
+    """
+    wanted = feed.withColumn("summary_polyline", F.col("map.summary_polyline")).select(*(columns or SILVER_INPUTS))
+    return latest_per_key(wanted, ["id"], [F.col("dt"), F.col("kudos_count")])
 
 
 def silver_rows(feed: DataFrame) -> DataFrame:
@@ -78,7 +89,7 @@ def silver_rows(feed: DataFrame) -> DataFrame:
         element("start_latlng", 1).alias("start_lon"),
         element("end_latlng", 0).alias("end_lat"),
         element("end_latlng", 1).alias("end_lon"),
-        F.col("map.summary_polyline").alias("summary_polyline"),
+        F.col("summary_polyline"),
         F.col("has_heartrate").cast("boolean").alias("has_heartrate"),
         F.coalesce(F.col("device_name"), F.lit(UNKNOWN_DEVICE)).alias("device_name"),
         F.col("kudos_count").cast("bigint").alias("kudos_count"),
@@ -176,7 +187,10 @@ def activity_topic_drain(spark: SparkSession, tables: str, run_day: _dt.date = _
 
 
 def message_lookup(messages: DataFrame, silver: DataFrame) -> DataFrame:
-    """Topic messages matched to silver activities by numeric id; unmatched kept."""
+    """Topic messages matched to activities by numeric id; unmatched kept.
+
+    ``silver`` needs ``activity_id``, ``activity_name`` and ``activity_type``.
+    """
     unique = messages.dropDuplicates(["partition", "offset"]).select(
         "partition", "offset", F.col("key").cast("string").alias("key"))
     keyed = unique.withColumn("_id", F.when(is_plain_integer("key"), F.col("key").try_cast("bigint")))
@@ -189,7 +203,10 @@ def activity_message_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """Activity topic messages with the silver activity each one names."""
     session.prepare(spark)
     messages = read_table(spark, tables, "change_messages").where(F.col("topic") == ACTIVITY_TOPIC)
-    return message_lookup(messages, silver_rows(read_table(spark, tables, "activity_feed")))
+    latest = latest_landings(read_table(spark, tables, "activity_feed"), ["id", "dt", "kudos_count", "name", "sport_type"])
+    names = latest.select(F.col("id").alias("activity_id"), F.col("name").alias("activity_name"),
+                          F.col("sport_type").alias("activity_type"))
+    return message_lookup(messages, names)
 
 
 # --------------------------------------------------------------------------
