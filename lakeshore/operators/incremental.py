@@ -106,21 +106,19 @@ def earliest_named_date(files: DataFrame, pattern: str, default: _dt.date, name_
 def new_keys_only(source: DataFrame, target: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Source rows whose key is absent from the target; a missing target is empty.
 
-    A key that is partly loaded already is skipped whole. NULL keys are
-    rejected on both sides.
+    A key that is partly loaded already is skipped whole. A NULL key in the
+    source fails the job when the rows are computed (no extra pass over the
+    data); NULL keys in the target match nothing.
     """
     keys = list(keys)
-    for side, df in (("source", source), ("target", target)):
-        if df is None:
-            continue
-        null_key = F.lit(False)
-        for k in keys:
-            null_key = null_key | F.col(k).isNull()
-        if df.where(null_key).limit(1).count():
-            raise ValueError(f"NULL key {keys} in the {side}")
+    checked = source.select(*[
+        F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL key {c} in the rows to load"))).otherwise(F.col(c)).alias(c)
+        if c in keys else F.col(c)
+        for c in source.columns
+    ])
     if target is None:
-        return source
-    return source.join(target.select(*keys).distinct(), keys, "left_anti").select(*source.columns)
+        return checked
+    return checked.join(target.select(*keys).distinct(), keys, "left_anti").select(*source.columns)
 
 
 def apply_assignments(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:

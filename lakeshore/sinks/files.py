@@ -106,13 +106,15 @@ def sorted_partitioned_table(df: DataFrame, path: str, partition_by: Sequence[st
     """Store a table partitioned by ``partition_by`` and sorted by ``order_by``
     inside every file.
 
-    Rows are clustered by the partition columns and sorted by partition
-    columns first, then the order keys: sorting by the order keys alone would
-    be undone when the writer regroups rows by partition.
+    Rows are clustered by the partition columns (adaptive execution may
+    split a large partition value over several tasks) and sorted by the
+    partition columns first, then the order keys: sorting by the order keys
+    alone would be undone when the writer regroups rows by partition. Each
+    task writes its own sorted file per partition value.
     """
     parts = list(partition_by)
     (
-        df.repartition(*[F.col(c) for c in parts])
+        _clustered(df, parts)
         .sortWithinPartitions(*parts, *order_by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

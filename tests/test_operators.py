@@ -109,3 +109,14 @@ def test_profile_and_audit(spark):
     days = spark.createDataFrame([("2026-01-01",), ("2026-01-01",), ("2026-01-02",)], "d string")
     rows = {r.load_date: r.total_rows for r in row_count_audit(days, "d", "m", dt.datetime(2026, 1, 3)).collect()}
     assert rows == {"2026-01-01": 2, "2026-01-02": 1}
+
+
+def test_new_keys_only_rejects_null_source_keys(spark):
+    import pytest
+    from lakeshore.operators.incremental import new_keys_only
+    src = spark.createDataFrame([("2026-01-01", 1), (None, 2)], "load_date string, v int")
+    with pytest.raises(Exception, match="NULL key"):
+        new_keys_only(src, None, ["load_date"]).collect()
+    tgt = spark.createDataFrame([(None,), ("2026-01-01",)], "load_date string")
+    ok = spark.createDataFrame([("2026-01-01", 1), ("2026-01-02", 2)], "load_date string, v int")
+    assert [r.v for r in new_keys_only(ok, tgt, ["load_date"]).collect()] == [2]
