@@ -52,7 +52,7 @@ def credit_leads_cdc_stream(spark: SparkSession, tables: str) -> DataFrame:
     """All lead versions the change stream writes to the lake."""
     session.prepare(spark)
     root = session.new_location(spark, "stream-credit-leads")
-    stream = cdc.once_per_offset(topic_stream(spark, LEAD_TOPIC, path=file_glob(table_path(tables, "change_messages"))))
+    stream = topic_stream(spark, LEAD_TOPIC, path=file_glob(table_path(tables, "change_messages")))
     append_to_lake(lead_versions(stream), f"{root}/data", f"{root}/_checkpoint", ["event_date"])
     return spark.read.parquet(f"{root}/data").select(
         "id", "user_id", "bank_name", "amount", "status", "updated_at", "event_date")
@@ -79,7 +79,7 @@ def credit_leads_current_state(spark: SparkSession, tables: str) -> DataFrame:
     """Current lead rows after the whole change stream, deletes applied."""
     session.prepare(spark)
     root = session.new_location(spark, "state-credit-leads")
-    stream = topic_stream(spark, LEAD_TOPIC, path=file_glob(table_path(tables, "change_messages")))
+    stream = topic_stream(spark, LEAD_TOPIC, path=file_glob(table_path(tables, "change_messages")), unique_offsets=False)
     upsert_stream(stream, lead_state_changes, f"{root}/table", f"{root}/_checkpoint", "id", STATE_ORDER)
     state = versioned.read_current(spark, f"{root}/table")
     return state.where(~F.col("deleted")).select("id", "user_id", "bank_name", "amount", "status", "updated_at")

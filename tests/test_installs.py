@@ -75,3 +75,17 @@ def test_layouts_keep_blanks_nulls_and_micros(spark, scratch):
         assert sorted(map(str, back.collect())) == sorted(map(str, df.collect())), layout
     single = spark.read.text(f"{scratch}/single").where(F.col("value").contains("456789"))
     assert single.count() == 1
+
+
+def test_incremental_loads_equal_one_full_load(spark, tables, scratch):
+    source = spark.read.parquet(f"{tables}/app_installs.parquet").where(F.col("ts").isNotNull())
+    cuts = [dt.datetime(2026, 1, 20), dt.datetime(2026, 2, 20), None]
+    target = f"{scratch}/stepwise"
+    for cut in cuts:
+        part = source if cut is None else source.where(F.col("ts") < F.lit(cut))
+        installs.load_increment(spark, part, target)
+    full = f"{scratch}/full"
+    installs.load_increment(spark, source, full)
+    stepwise = sorted(map(tuple, spark.read.parquet(target).select(*LAKE_COLS).collect()), key=str)
+    once = sorted(map(tuple, spark.read.parquet(full).select(*LAKE_COLS).collect()), key=str)
+    assert stepwise == once
