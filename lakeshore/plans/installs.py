@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore import session
+from lakeshore.functions.text import normalize_key
 from lakeshore.functions.time import event_date
 from lakeshore.operators.aggregates import rows_at_group_min
 from lakeshore.operators.incremental import newer_than, target_max
@@ -70,6 +71,20 @@ def installs_per_os(spark: SparkSession, tables: str) -> DataFrame:
     return counts.orderBy(F.col("installs").desc(), F.col("os").asc_nulls_last())
 
 
+def installs_os_normalized(spark: SparkSession, tables: str) -> DataFrame:
+    """Installs per operating system after trimming spaces and folding case.
+
+    ``os_key`` is the normalised value (NULL stays one group); ``variants``
+    counts the distinct spellings stored for it, to size the dirty values.
+    """
+    session.prepare(spark)
+    installs = read_table(spark, tables, "app_installs")
+    return installs.groupBy(normalize_key("os").alias("os_key")).agg(
+        F.count(F.lit(1)).alias("installs"),
+        F.count_distinct("os").alias("variants"),
+    )
+
+
 def installs_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Installs and distinct installing users per install date (NULL ts is one group)."""
     session.prepare(spark)
@@ -165,3 +180,9 @@ SELECT l.layout, a.user_id, a.os, a.ts, CAST(a.ts AS DATE) AS event_date
 FROM app_installs a, (VALUES ('single'), ('partitioned'), ('per_partition')) AS l(layout)
 WHERE CAST(a.ts AS DATE) = DATE '2026-02-14'
 """
+
+INSTALLS_OS_NORMALIZED_SQL = """
+SELECT lower(trim(os, ' ')) AS os_key, CAST(count(*) AS BIGINT) AS installs,
+       CAST(count(DISTINCT os) AS BIGINT) AS variants
+FROM app_installs GROUP BY lower(trim(os, ' '))
+"""

@@ -37,3 +37,7 @@ def test_drop_reasons(spark):
     df = spark.createDataFrame(rows, TOPIC_MESSAGE_SCHEMA)
     got = {(r.reason, r.messages) for r in change_topics.dropped_messages(df).collect()}
     assert got == {("null_value", 1), ("malformed", 2), ("no_after", 2)}
+
+
+def test_topic_lag_matches_sql(spark, tables, oracle):
+    assert_same(change_topics.change_topic_lag(spark, tables), oracle, change_topics.CHANGE_TOPIC_LAG_SQL)

@@ -89,3 +89,8 @@ def test_incremental_loads_equal_one_full_load(spark, tables, scratch):
     stepwise = sorted(map(tuple, spark.read.parquet(target).select(*LAKE_COLS).collect()), key=str)
     once = sorted(map(tuple, spark.read.parquet(full).select(*LAKE_COLS).collect()), key=str)
     assert stepwise == once
+
+
+def test_os_normalized_matches_sql(spark, tables, oracle):
+    assert_same(installs.installs_os_normalized(spark, tables), oracle, installs.INSTALLS_OS_NORMALIZED_SQL,
+                ["os_key", "installs", "variants"])
