@@ -16,14 +16,15 @@ import zipfile
 from pyspark.sql import SparkSession
 
 # Runtime SQL settings every job relies on: UTC for all instant <-> date
-# conversions, and adaptive execution to coalesce small shuffles and split
-# skewed join partitions at runtime.
+# conversions, and adaptive execution to coalesce small shuffles, split
+# skewed join partitions and rebalance partitioned writes at runtime.
+# Overwrite modes are set per write, never for the whole session.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
 }
 
 

@@ -29,6 +29,7 @@ def test_binary_decimal_decoding(spark):
 
 
 def test_drop_reasons(spark):
+    # made-up messages, including deliberately truncated JSON
     t = dt.datetime(2026, 1, 1)
     rows = [(None, None, "x", 0, 0, t, 0), (None, b'{"after": {"id"', "x", 0, 1, t, 0),
             (None, b'[1, 2]', "x", 0, 2, t, 0), (None, b'{"ts_ms": 1}', "x", 0, 3, t, 0),
