@@ -25,7 +25,10 @@ from lakeshore.tables import read_table
 
 SUMMARY_COLUMNS = ["product_id", "bank_name", "status", "total_applications", "total_amount"]
 AMOUNT_TYPE = "decimal(25,2)"
-SALT_BUCKETS = 10
+# Partial (map-side) aggregation already combines a hot key before the
+# shuffle for counts and sums, so salting is off by default; pass
+# ``salt_buckets`` to split the final merge of each key over that many tasks.
+SALT_BUCKETS = 0
 
 
 # --------------------------------------------------------------------------
@@ -54,23 +57,29 @@ def kept_products(products: DataFrame, one_per_bank: bool = True) -> DataFrame:
     return products.select("product_id", "bank_name").dropDuplicates(["product_id"])
 
 
-def summarize(applications: DataFrame, products: DataFrame, one_per_bank: bool = True) -> DataFrame:
+def summarize(applications: DataFrame, products: DataFrame, one_per_bank: bool = True,
+              salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Count applications and sum requested amounts per product, bank and status.
 
     Applications whose product is NULL, unknown or not kept drop out. The
-    product list is bounded, so it is broadcast after a size check; the
-    aggregate runs in two salted stages so one hot product cannot pin a
-    reducer.
+    product list is bounded, so it is broadcast after a size check. The
+    aggregate combines partially on the map side; with ``salt_buckets`` it
+    runs in two hash-salted stages instead.
     """
     kept = bounded_broadcast(kept_products(products, one_per_bank))
     joined = applications.select("app_id", "product_id", "status", "requested_amount").join(kept, "product_id")
+    if salt_buckets <= 1:
+        return joined.groupBy("product_id", "bank_name", "status").agg(
+            F.count("app_id").alias("total_applications"),
+            F.sum("requested_amount").cast(AMOUNT_TYPE).alias("total_amount"),
+        ).select(*SUMMARY_COLUMNS)
     return salted_aggregate(
         joined,
         keys=["product_id", "bank_name", "status"],
         count_col="app_id",
         sum_col="requested_amount",
         salt_cols=["app_id"],
-        buckets=SALT_BUCKETS,
+        buckets=salt_buckets,
         count_name="total_applications",
         sum_name="total_amount",
         sum_type=AMOUNT_TYPE,

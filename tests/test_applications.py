@@ -104,3 +104,11 @@ def test_transitions_null_status_and_copies(spark):
     df = spark.createDataFrame(rows, "app_id string, dt string, status string").withColumn("dt", F.to_date("dt"))
     got = sorted((str(r.changed_on), r.from_status, r.to_status) for r in apps.status_transitions(df).collect())
     assert got == [("2026-01-11", "new", None), ("2026-01-25", None, "issued")]
+
+
+def test_salted_summary_equals_plain(spark, tables):
+    snaps = apps.snapshot_rows(spark.read.parquet(f"{tables}/application_snapshots.parquet"))
+    products = spark.read.parquet(f"{tables}/loan_products.parquet")
+    plain = sorted(map(tuple, apps.summarize(snaps, products).collect()), key=str)
+    salted = sorted(map(tuple, apps.summarize(snaps, products, salt_buckets=10).collect()), key=str)
+    assert plain == salted
