@@ -136,7 +136,43 @@ def earthquake_features_flat(spark: SparkSession, tables: str) -> DataFrame:
 def earthquakes_daily_flatten(spark: SparkSession, tables: str, day: _dt.date = _dt.date(2026, 2, 10)) -> DataFrame:
     """One day's events with float magnitude and the place text kept whole."""
     session.prepare(spark)
-    pages = read_table(spark, tables, "quake_pages").where(F.col("dt") == F.lit(day))
+    return flatten_day(read_table(spark, tables, "quake_pages").where(F.col("dt") == F.lit(day)))
+
+
+# Shape of one landed API page body, as the landing stores it.
+PAGE_BODY_SCHEMA = (
+    "type string, metadata struct<generated: bigint, url: string, title: string, status: int, api: string, "
+    "count: int>, features array<struct<type: string, id: string, properties: struct<mag: double, place: string, "
+    "time: bigint, updated: bigint, felt: bigint, tsunami: bigint, url: string, type: string, status: string>, "
+    "geometry: struct<type: string, coordinates: array<double>>>>"
+)
+
+
+def pages_from_landing(landed: DataFrame) -> DataFrame:
+    """Landed page rows (``dt``, ``page``, ``fetched_at``, ``body``) as typed pages."""
+    doc = F.from_json("body", PAGE_BODY_SCHEMA)
+    return landed.select("dt", "page", "fetched_at", doc["type"].alias("type"), doc["metadata"].alias("metadata"),
+                         doc["features"].alias("features"))
+
+
+def daily_flatten_from_landing(spark: SparkSession, landing_path: str, day: _dt.date, warehouse_path: str,
+                               wait_seconds: float = 0, poll_seconds: float = 30) -> DataFrame:
+    """Flatten one landed day into warehouse rows once its landing exists; append them.
+
+    Waits up to ``wait_seconds`` for the day's ``dt=`` folder, then reads
+    only that folder (partition pruning), keeps the latest fetch, and
+    appends float-magnitude event rows to the warehouse. Returns the rows.
+    """
+    from lakeshore.plans.landing import read_landed_day
+
+    landed = read_landed_day(spark, landing_path, day, wait_seconds, poll_seconds)
+    rows = flatten_day(pages_from_landing(landed))
+    parquet_append(rows, warehouse_path)
+    return rows
+
+
+def flatten_day(pages: DataFrame) -> DataFrame:
+    """Event rows of the latest fetch's pages: float magnitude, place kept whole."""
     feats = features(latest_fetch_pages(pages))
     return feats.select(
         F.col("f.id").alias("event_id"),

@@ -89,3 +89,21 @@ def test_load_new_days(spark, scratch):
     wh2 = f"{scratch}/wh2"
     empty_marker.write.parquet(wh2)
     assert eq.load_new_days(spark, pages, regions, wh2).where(F.col("id") == "e0").count() == 1
+
+
+def test_daily_flatten_from_landing_matches_table(spark, tables, scratch):
+    from lakeshore.plans.landing import LANDED_PAGE_SCHEMA, read_landed_day
+    from lakeshore.sinks.files import json_lines_replace_partitions
+    pages = spark.read.parquet(f"{tables}/quake_pages.parquet")
+    landed = pages.select(
+        "dt", "page", "fetched_at", F.size("features").alias("records"),
+        F.to_json(F.struct("type", "metadata", "features")).alias("body"))
+    landing = f"{scratch}/landing"
+    json_lines_replace_partitions(landed, landing, ["dt"])
+    day = dt.date(2026, 2, 10)
+    got = eq.daily_flatten_from_landing(spark, landing, day, f"{scratch}/wh")
+    want = eq.earthquakes_daily_flatten(spark, tables, day)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    with pytest.raises(TimeoutError):
+        read_landed_day(spark, landing, dt.date(2030, 1, 1), wait_seconds=0)
+    assert LANDED_PAGE_SCHEMA
