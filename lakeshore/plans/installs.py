@@ -98,9 +98,10 @@ def installs_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
 def export_layout(df: DataFrame, path: str, layout: str, partition_col: str = "event_date") -> None:
     """Write comma CSV with header in one of three layouts.
 
-    ``single``: one file; ``partitioned``: a folder per partition value,
-    files as the tasks produce them; ``per_partition``: a folder per value
-    holding exactly one file. Blanks are written as stored.
+    ``single``: one file, so by definition one task writes every row;
+    ``partitioned``: a folder per partition value, files as the tasks produce
+    them; ``per_partition``: a folder per value holding exactly one file, so
+    one task writes each value. Blanks are written as stored.
     """
     writer_df = df
     if layout == "single":

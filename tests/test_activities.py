@@ -51,7 +51,6 @@ def test_empty_topic_writes_nothing(spark, scratch):
 
 
 def test_silver_edge_cases(spark):
-    schema = spark.read.parquet
     rows = [
         # made-up activities: a second landing with more kudos, a Z-suffixed local time, an empty coordinate list
         {"dt": dt.date(2026, 1, 1), "id": 1, "name": "Morning 🏃", "sport_type": "Run", "start_date_local": "2026-05-01T07:00:00Z",
@@ -61,7 +60,6 @@ def test_silver_edge_cases(spark):
         {"dt": dt.date(2026, 1, 2), "id": 2, "name": "Вечер", "sport_type": "Ride", "start_date_local": "garbage",
          "start_latlng": [3.0], "end_latlng": None, "device_name": "Watch", "kudos_count": 0},
     ]
-    del schema
     ddl = ("dt date, id bigint, name string, sport_type string, start_date_local string, start_latlng array<double>, "
            "end_latlng array<double>, device_name string, kudos_count bigint, moving_time bigint, elapsed_time bigint, "
            "distance double, total_elevation_gain double, average_speed double, max_speed double, "
