@@ -172,36 +172,40 @@ def status_transitions(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def classify_metadata(c) -> tuple:
-    """``(format, converted)`` columns for metadata text.
-
-    ``format`` is tested in order: 'null' for NULL or the text ``None``;
-    'json' when the text parses as JSON; 'python' when it is a Python
-    literal of dicts, lists, strings, numbers, booleans and ``None``; else
-    'invalid'. ``converted`` is the JSON text of a Python literal. The
-    Python conversion only sees rows that are not JSON already.
+def _spelled_null(text):
+    return text.isNull() | (text == "None")
+
+
+def literal_conversion(c):
+    """JSON text of metadata written as a Python literal; NULL for other rows.
+
+    Only rows that are neither NULL, the text ``None``, nor JSON already are
+    handed to the Python conversion.
     """
     text = F.col(c) if isinstance(c, str) else c
-    spelled_null = text.isNull() | (text == "None")
-    json_ok = is_json(text)
-    converted = python_literal_to_json(F.when(~spelled_null & ~json_ok, text))
-    fmt = (
-        F.when(spelled_null, F.lit("null"))
-        .when(json_ok, F.lit("json"))
+    return python_literal_to_json(F.when(~_spelled_null(text) & ~is_json(text), text))
+
+
+def metadata_format(text, converted):
+    """Format of metadata text, tested in order.
+
+    'null' for NULL or the text ``None``; 'json' when the text parses as
+    JSON; 'python' when ``converted`` (see ``literal_conversion``) is set;
+    else 'invalid'.
+    """
+    return (
+        F.when(_spelled_null(text), F.lit("null"))
+        .when(is_json(text), F.lit("json"))
         .when(converted.isNotNull(), F.lit("python"))
         .otherwise(F.lit("invalid"))
     )
-    return fmt, converted
 
 
-def application_metadata_normalized(spark: SparkSession, tables: str) -> DataFrame:
-    """Metadata of every snapshot row rewritten as valid JSON."""
-    session.prepare(spark)
-    snaps = snapshot_rows(read_table(spark, tables, "application_snapshots"))
-    _, converted = classify_metadata("metadata")
-    # Stage the conversion once; the format then reads the staged column.
-    staged = snaps.select("dt", "app_id", "metadata", converted.alias("_converted"))
-    staged = staged.withColumn("format", classify_metadata_from(staged))
+def normalized_metadata(snapshots: DataFrame) -> DataFrame:
+    """``dt``, ``app_id``, ``format`` and ``metadata_json`` (valid JSON or NULL) per row."""
+    # stage the conversion once so the format and the value read the same column
+    staged = snapshots.select("dt", "app_id", "metadata", literal_conversion("metadata").alias("_converted"))
+    staged = staged.withColumn("format", metadata_format(F.col("metadata"), F.col("_converted")))
     return staged.select(
         "dt", "app_id", "format",
         F.when(F.col("format") == "json", F.col("metadata"))
@@ -209,24 +213,18 @@ def application_metadata_normalized(spark: SparkSession, tables: str) -> DataFra
     )
 
 
-def classify_metadata_from(staged: DataFrame):
-    """Format of ``metadata`` given its already converted ``_converted`` column."""
-    text = F.col("metadata")
-    return (
-        F.when(text.isNull() | (text == "None"), F.lit("null"))
-        .when(is_json(text), F.lit("json"))
-        .when(F.col("_converted").isNotNull(), F.lit("python"))
-        .otherwise(F.lit("invalid"))
-    )
+def application_metadata_normalized(spark: SparkSession, tables: str) -> DataFrame:
+    """Metadata of every snapshot row rewritten as valid JSON."""
+    session.prepare(spark)
+    return normalized_metadata(snapshot_rows(read_table(spark, tables, "application_snapshots")))
 
 
 def json_text_or_null(c):
     """Valid JSON text for a JSON-ish text column; NULL for NULL, ``None`` and ``null``."""
     text = F.col(c) if isinstance(c, str) else c
-    json_ok = is_json(text)
-    converted = python_literal_to_json(F.when(text.isNotNull() & (text != "None") & ~json_ok, text))
+    converted = literal_conversion(text)
     return (
-        F.when(json_ok, F.when(F.btrim(text) != "null", text))
+        F.when(is_json(text), F.when(F.btrim(text) != "null", text))
         .otherwise(F.when(converted != "null", converted))
     )
 

@@ -76,14 +76,12 @@ def test_metadata_formats(spark):
         ("d", "a6", "null"),
     ]
     df = spark.createDataFrame(rows, "dt string, app_id string, metadata string")
-    _, converted = apps.classify_metadata("metadata")
-    staged = df.select("app_id", "metadata", converted.alias("_converted"))
-    out = {r.app_id: (r.f, r._converted) for r in staged.withColumn("f", apps.classify_metadata_from(staged)).collect()}
-    assert out["a1"][0] == "json"
+    out = {r.app_id: (r.format, r.metadata_json) for r in apps.normalized_metadata(df).collect()}
+    assert out["a1"] == ("json", '{"k": 1, "note": "привет"}')
     assert out["a2"] == ("python", '{"k": true, "v": null, "l": [1, 2.5, "x"]}')
     assert out["a3"][0] == "null" and out["a4"][0] == "null"
-    assert out["a5"][0] == "invalid"
-    assert out["a6"][0] == "json"
+    assert out["a5"] == ("invalid", None)
+    assert out["a6"] == ("json", "null")
 
 
 def test_bronze_snapshot_replaces_its_day(spark, scratch):
