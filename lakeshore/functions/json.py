@@ -32,13 +32,17 @@ def decode_object(c, schema: str | T.StructType) -> Column:
     """Decode JSON text (or UTF-8 bytes) to a struct; NULL unless a JSON object.
 
     Truncated JSON, arrays and scalars give NULL instead of a half-filled
-    struct. Fields absent from ``schema`` are ignored.
+    struct. A field whose value does not fit its declared type is NULL while
+    the rest of the object is kept. Fields absent from ``schema`` are ignored.
     """
     text = _col(c).cast("string")
     parsed = F.from_json(text, with_corrupt_field(schema), {"columnNameOfCorruptRecord": CORRUPT_FIELD})
     struct = as_struct(schema)
     clean = F.struct(*[parsed[f.name].alias(f.name) for f in struct.fields])
-    return F.when(parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull(), clean)
+    # a flagged row is kept when the flag came from a type mismatch, not from the syntax;
+    # the syntax check runs only for flagged rows
+    usable = parsed.isNotNull() & (parsed[CORRUPT_FIELD].isNull() | is_json_object(text))
+    return F.when(usable, clean)
 
 
 def is_json_object(c) -> Column:

@@ -120,3 +120,14 @@ def test_new_keys_only_rejects_null_source_keys(spark):
     tgt = spark.createDataFrame([(None,), ("2026-01-01",)], "load_date string")
     ok = spark.createDataFrame([("2026-01-01", 1), ("2026-01-02", 2)], "load_date string, v int")
     assert [r.v for r in new_keys_only(ok, tgt, ["load_date"]).collect()] == [2]
+
+
+def test_decode_object_keeps_objects_with_mistyped_fields(spark):
+    from lakeshore.functions.json import decode_object
+    rows = [('{"after": {"id": 1}, "source": {"lsn": "abc"}, "op": "c"}',), ('{"after": {"id": 1}, "op": "c", "x": {"y"',),
+            ('[1]',), ('"s"',), (None,), ('{"after": {"id": "x"}, "op": "c"}',)]
+    df = spark.createDataFrame(rows, "v string")
+    out = [r.d for r in df.select(decode_object("v", "after struct<id bigint>, source struct<lsn bigint>, op string").alias("d")).collect()]
+    assert out[0].after.id == 1 and out[0].source.lsn is None and out[0].op == "c"
+    assert out[1] is None and out[2] is None and out[3] is None and out[4] is None
+    assert out[5].after.id is None and out[5].op == "c"
