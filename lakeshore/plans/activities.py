@@ -102,7 +102,8 @@ def append_new_activities(spark: SparkSession, silver: DataFrame, warehouse_path
     A missing warehouse is empty; a rerun appends nothing.
     """
     warehouse = parquet_if_exists(spark, warehouse_path)
-    fresh = new_keys_only(silver, warehouse, ["activity_id"]) if warehouse is not None else silver
+    # fixed before the append, so the result is exactly the rows appended
+    fresh = session.materialize(new_keys_only(silver, warehouse, ["activity_id"]))
     parquet_append(fresh, warehouse_path)
     return fresh
 

@@ -177,7 +177,8 @@ def load_new_dates(spark: SparkSession, mart_path: str, warehouse_path: str) ->
     """
     mart = read_mart(spark, mart_path).drop("partition_date")
     warehouse = parquet_if_exists(spark, warehouse_path)
-    fresh = new_keys_only(mart, warehouse, ["load_date"])
+    # fixed before the append, so the result is exactly the rows appended
+    fresh = session.materialize(new_keys_only(mart, warehouse, ["load_date"]))
     stored = fresh.withColumn("load_month", F.substring("load_date", 1, 7))
     sorted_partitioned_table(stored, warehouse_path, ["load_month"], ["card_order_dt"], mode="append")
     return fresh

@@ -84,3 +84,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark).rstrip('/')}/lakeshore/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Use it when a result must not change after a later write, for example the
+    rows an append job reports after appending them to the table they were
+    compared against.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -100,3 +100,14 @@ def test_audit_counts_zero_for_empty_dates(spark):
     rows = {r.load_date: (r.total_rows, r.created_at) for r in
             cards.audit_rows(run_dates, stored, dt.datetime(2026, 1, 3, 4, 5, 6, 7)).collect()}
     assert rows == {"2026-01-01": (2, "2026-01-03 04:05:06.000007"), "2026-01-02": (0, "2026-01-03 04:05:06.000007")}
+
+
+def test_reported_rows_survive_a_refresh(spark, scratch):
+    orders = [("h1", "2025-12-01 10:00:00", "u", "c", "2026-01-05")]
+    statuses = [("выдана", "x", "1", "h1", "2026-01-05")]
+    transactions = [("1", "5", "2025-12-03 10:00:00", "2026-01-05")]
+    mart_path, wh = f"{scratch}/mart", f"{scratch}/wh"
+    cards.write_mart(cards.card_mart(*_frames(spark, orders, statuses, transactions)), mart_path)
+    appended = cards.load_new_dates(spark, mart_path, wh)
+    spark.catalog.refreshByPath(wh)
+    assert appended.count() == 1
