@@ -49,3 +49,19 @@ def test_windows_bounds(spark):
                     ("a", "2026-04-02", 1775088000, 1775174400, "dt=2026-04-02")]
     inclusive = cursors.day_windows(cur, dt.date(2026, 4, 3), inclusive=True)
     assert sorted(r.table_name for r in inclusive.collect()) == ["a", "a", "a", "b"]
+
+
+def test_reconciliation_matches_sql(spark, tables, oracle):
+    df = monitoring.mart_audit_reconciliation(spark, tables)
+    assert df.columns == ["load_date", "mart_rows", "logged_rows", "logged_at", "matches"]
+    assert_same(df, oracle, monitoring.MART_AUDIT_RECONCILIATION_SQL)
+
+
+def test_reconciliation_sides(spark):
+    mart = spark.createDataFrame([("d1",), ("d1",), ("d2",)], "load_date string")
+    audit = spark.createDataFrame(
+        [("debit_cards", "d1", 2, "2026-01-01 00:00:00.000000"), ("debit_cards", "d1", 5, "2026-01-02 00:00:00.000000"),
+         ("debit_cards", "d3", 0, "2026-01-01 00:00:00.000000"), ("other", "d2", 1, "2026-01-01 00:00:00.000000")],
+        "datamart_name string, load_date string, total_rows bigint, created_at string")
+    got = {r.load_date: (r.mart_rows, r.logged_rows, r.matches) for r in monitoring.reconcile_counts(mart, audit, "debit_cards").collect()}
+    assert got == {"d1": (2, 5, False), "d2": (1, None, False), "d3": (0, 0, True)}
