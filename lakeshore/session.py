@@ -34,8 +34,10 @@ _SHIPPED: set[str] = set()
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on and return the session.
 
-    Also ships this package to the executors once per application, so the
-    few Python functions that run inside tasks can be imported there.
+    In local mode it also ships this package to the Python workers once per
+    application, so the few Python functions that run inside tasks import
+    there; on a cluster, deploy the package with ``--py-files`` or install it
+    on the executors.
     """
     for key, value in RUNTIME_SETTINGS.items():
         spark.conf.set(key, value)
@@ -44,10 +46,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Zip the ``lakeshore`` package and add it to every executor's Python path."""
+    """In local mode, zip the ``lakeshore`` package onto the Python workers' path."""
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="lakeshore-pkg-"), "lakeshore.zip")
