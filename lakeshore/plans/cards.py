@@ -154,6 +154,28 @@ def debit_card_mart_daily_run(spark: SparkSession, tables: str, execution_date:
     return run_mart(spark, *_inputs(spark, tables, day), f"{base}/mart", f"{base}/audit", run_time)
 
 
+def read_daily_files(spark: SparkSession, path: str, day: _dt.date | None = None) -> DataFrame:
+    """Daily ``;``-separated files with header, every column as text.
+
+    With ``day``, only that load date's rows are kept (the files of one day
+    when they are laid out by date).
+    """
+    df = csv_scan(spark, path, sep=";", header=True)
+    return df if day is None else df.where(F.col("load_date") == F.lit(day.isoformat()))
+
+
+def debit_card_mart_from_files(spark: SparkSession, orders_path: str, statuses_path: str, transactions_path: str,
+                               root: str, run_time: _dt.datetime, execution_date: _dt.date | None = None) -> DataFrame:
+    """The mart job over the daily text drops: read as text, store, audit.
+
+    ``execution_date`` restricts the run to one load date (a scheduled daily
+    run); without it every date in the files is processed.
+    """
+    session.prepare(spark)
+    frames = [read_daily_files(spark, p, execution_date) for p in (orders_path, statuses_path, transactions_path)]
+    return run_mart(spark, *frames, f"{root}/mart", f"{root}/audit", run_time)
+
+
 def debit_card_mart_audit(spark: SparkSession, tables: str, run_time: _dt.datetime = DEFAULT_RUN_TIME,
                           root: str | None = None) -> DataFrame:
     """The audit rows one mart run over every date appends."""

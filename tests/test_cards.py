@@ -111,3 +111,15 @@ def test_reported_rows_survive_a_refresh(spark, scratch):
     appended = cards.load_new_dates(spark, mart_path, wh)
     spark.catalog.refreshByPath(wh)
     assert appended.count() == 1
+
+
+def test_mart_from_semicolon_files_equals_tables(spark, tables, scratch):
+    from lakeshore.sinks.files import csv_write
+    paths = {}
+    for name in ("card_orders", "card_statuses", "card_transactions"):
+        paths[name] = f"{scratch}/drop/{name}"
+        csv_write(spark.read.parquet(f"{tables}/{name}.parquet"), paths[name], mode="overwrite", sep=";")
+    got = cards.debit_card_mart_from_files(spark, paths["card_orders"], paths["card_statuses"], paths["card_transactions"],
+                                           f"{scratch}/files_run", cards.DEFAULT_RUN_TIME, dt.date(2026, 2, 14))
+    want = cards.debit_card_mart_daily_run(spark, tables, root=f"{scratch}/table_run")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
