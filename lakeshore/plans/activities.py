@@ -27,6 +27,14 @@ from lakeshore.sinks.files import json_lines_replace_partitions, parquet_append,
 from lakeshore.sources.files import parquet_if_exists
 from lakeshore.tables import read_table
 
+# Jobs that take (spark, folder of input tables); see lakeshore.cli.
+FOLDER_JOBS = (
+    "activities_silver",
+    "activity_topic_publish",
+    "activity_topic_drain",
+    "activity_message_lookup",
+)
+
 ACTIVITY_TOPIC = "activities_raw"
 UNKNOWN_DEVICE = "Unknown"
 SILVER_COLUMNS = [

@@ -23,6 +23,17 @@ from lakeshore.operators.joins import bounded_broadcast
 from lakeshore.sinks.files import parquet_overwrite, parquet_replace_partitions
 from lakeshore.tables import read_table
 
+# Jobs that take (spark, folder of input tables); see lakeshore.cli.
+FOLDER_JOBS = (
+    "applications_summary",
+    "applications_summary_all_snapshots",
+    "applications_summary_by_product",
+    "application_latest_state",
+    "application_status_transitions",
+    "application_metadata_normalized",
+    "products_bronze_snapshot",
+)
+
 SUMMARY_COLUMNS = ["product_id", "bank_name", "status", "total_applications", "total_amount"]
 AMOUNT_TYPE = "decimal(25,2)"
 # Partial (map-side) aggregation already combines a hot key before the

@@ -28,6 +28,15 @@ from lakeshore.sinks.files import csv_write, sorted_partitioned_table
 from lakeshore.sources.files import csv_scan, parquet_if_exists
 from lakeshore.tables import read_table
 
+# Jobs that take (spark, folder of input tables); see lakeshore.cli.
+FOLDER_JOBS = (
+    "debit_card_mart",
+    "debit_card_mart_daily_run",
+    "debit_card_mart_audit",
+    "card_orders_status_outer",
+    "card_number_hashing",
+)
+
 MART_NAME = "debit_cards"
 # Status text the card system writes for an issued card.
 ISSUED = "выдана"

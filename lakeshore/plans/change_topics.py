@@ -13,6 +13,12 @@ from lakeshore import session
 from lakeshore.streaming import cdc
 from lakeshore.tables import read_table
 
+# Jobs that take (spark, folder of input tables); see lakeshore.cli.
+FOLDER_JOBS = (
+    "cdc_dropped_messages",
+    "change_topic_lag",
+)
+
 FEED_TOPICS = ("activities_raw",)
 
 

@@ -19,6 +19,12 @@ from lakeshore.streaming import cdc
 from lakeshore.streaming.jobs import append_to_lake, upsert_stream
 from lakeshore.tables import table_path
 
+# Jobs that take (spark, folder of input tables); see lakeshore.cli.
+FOLDER_JOBS = (
+    "credit_leads_cdc_stream",
+    "credit_leads_current_state",
+)
+
 LEAD_TOPIC = "pg_cdc.ods.credit_leads"
 LEAD_ROW = "id bigint, user_id int, bank_name string, amount string, status string, updated_at bigint"
 AMOUNT_SCALE = 2

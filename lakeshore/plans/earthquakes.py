@@ -24,6 +24,18 @@ from lakeshore.sinks.files import parquet_append, parquet_overwrite
 from lakeshore.sources.files import parquet_if_exists
 from lakeshore.tables import read_table
 
+# Jobs that take (spark, folder of input tables); see lakeshore.cli.
+FOLDER_JOBS = (
+    "earthquake_features_flat",
+    "earthquakes_daily_flatten",
+    "unparsed_place_audit",
+    "earthquakes_latest_version",
+    "earthquakes_daily_region_summary",
+    "quake_landing_inventory",
+    "place_regions_hashed",
+    "regions_full_refresh",
+)
+
 LOOKUP_ROWS_BOUND = 100_000
 ENRICHED_COLUMNS = ["id", "ts", "place", "region", "magnitude", "felt", "tsunami", "url",
                     "longitude", "latitude", "depth", "load_date"]

@@ -22,6 +22,16 @@ from lakeshore.sinks.files import parquet_append_partitions
 from lakeshore.sources.files import csv_scan, parquet_if_exists
 from lakeshore.tables import APP_INSTALLS_SCHEMA, read_table
 
+# Jobs that take (spark, folder of input tables); see lakeshore.cli.
+FOLDER_JOBS = (
+    "installs_initial_load",
+    "first_install_per_user",
+    "installs_per_os",
+    "installs_os_normalized",
+    "installs_daily_counts",
+    "installs_csv_layout_export",
+)
+
 LAKE_COLUMNS = ["user_id", "os", "ts", "event_date"]
 LAYOUTS = ("single", "partitioned", "per_partition")
 

@@ -10,6 +10,12 @@ from lakeshore.plans.cards import DEBIT_CARD_MART_SQL, card_mart
 from lakeshore.sinks.files import sorted_partitioned_table
 from lakeshore.tables import read_table
 
+# Jobs that take (spark, folder of input tables); see lakeshore.cli.
+FOLDER_JOBS = (
+    "load_monitoring_mart",
+    "mart_audit_reconciliation",
+)
+
 MONITORING_COLUMNS = ["datamart_name", "load_date", "total_rows", "created_at"]
 CARD_MART_NAME = "debit_cards"
 
