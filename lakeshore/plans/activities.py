@@ -22,7 +22,7 @@ from lakeshore.functions.text import is_plain_integer
 from lakeshore.functions.time import parse_local_timestamp
 from lakeshore.operators.aggregates import latest_per_key
 from lakeshore.operators.incremental import new_keys_only
-from lakeshore.sinks.topics import keyed_json_messages
+from lakeshore.sinks.topics import keyed_json_messages, publish
 from lakeshore.sinks.files import json_lines_replace_partitions, parquet_append, parquet_replace_table_partitioned
 from lakeshore.sources.files import parquet_if_exists
 from lakeshore.tables import read_table
@@ -145,15 +145,20 @@ def activity_messages(feed: DataFrame) -> DataFrame:
     return keyed_json_messages(feed, "id", exclude=("dt",))
 
 
-def activity_topic_publish(spark: SparkSession, tables: str, topic_path: str | None = None) -> DataFrame:
+def activity_topic_publish(spark: SparkSession, tables: str, topic_path: str | None = None,
+                           bootstrap: str | None = None) -> DataFrame:
     """Publish every fetched activity as a keyed JSON message.
 
-    With a Kafka broker use ``lakeshore.sinks.topics.publish`` (acks=all);
-    here the messages go to a topic folder with the same columns.
+    With ``bootstrap`` the messages go to the Kafka topic, acknowledged by
+    all replicas, and are returned as built; otherwise they are appended to
+    a topic folder with the same columns and read back from it.
     """
     session.prepare(spark)
-    path = topic_path or session.new_location(spark, "topic-activities")
     messages = activity_messages(read_table(spark, tables, "activity_feed"))
+    if bootstrap:
+        publish(messages, ACTIVITY_TOPIC, bootstrap)
+        return messages
+    path = topic_path or session.new_location(spark, "topic-activities")
     messages.write.mode("append").parquet(path)
     return spark.read.parquet(path).select("key", "value")
 

@@ -54,12 +54,18 @@ def lead_versions(messages: DataFrame) -> DataFrame:
     )
 
 
+def stream_lead_versions(spark: SparkSession, messages_path: str | None, lake_path: str, checkpoint: str,
+                         bootstrap: str | None = None) -> None:
+    """Stream lead versions from the topic (Kafka, or Kafka-shaped files) into the lake."""
+    stream = topic_stream(spark, LEAD_TOPIC, bootstrap=bootstrap, path=messages_path)
+    append_to_lake(lead_versions(stream), lake_path, checkpoint, ["event_date"])
+
+
 def credit_leads_cdc_stream(spark: SparkSession, tables: str) -> DataFrame:
     """All lead versions the change stream writes to the lake."""
     session.prepare(spark)
     root = session.new_location(spark, "stream-credit-leads")
-    stream = topic_stream(spark, LEAD_TOPIC, path=file_glob(table_path(tables, "change_messages")))
-    append_to_lake(lead_versions(stream), f"{root}/data", f"{root}/_checkpoint", ["event_date"])
+    stream_lead_versions(spark, file_glob(table_path(tables, "change_messages")), f"{root}/data", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/data").select(
         "id", "user_id", "bank_name", "amount", "status", "updated_at", "event_date")
 
