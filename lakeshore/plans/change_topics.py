@@ -89,8 +89,8 @@ WITH msgs AS (
               THEN TRY_CAST(json_extract(v, '$.ts_ms') AS BIGINT) END AS ts_ms
   FROM msgs
 )
-SELECT topic, CAST("timestamp" AS DATE) AS broker_day, CAST(count(*) AS BIGINT) AS messages,
+SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS broker_day, CAST(count(*) AS BIGINT) AS messages,
        max(epoch_us("timestamp") // 1000 - ts_ms) AS max_lag_ms,
        CAST(count(*) FILTER (WHERE epoch_us("timestamp") // 1000 - ts_ms > 86400000) AS BIGINT) AS late_messages
-FROM env GROUP BY topic, CAST("timestamp" AS DATE)
+FROM env GROUP BY topic, CAST(timezone('UTC', "timestamp") AS DATE)
 """

@@ -377,7 +377,7 @@ SELECT m.dt, CAST(m.fetches AS BIGINT) AS fetches, CAST(count(*) AS BIGINT) AS p
        CAST(sum(coalesce(len(p.features), 0)) AS BIGINT) AS features,
        CAST(count(*) FILTER (WHERE p.metadata.count IS NULL
                              OR p.metadata.count <> coalesce(len(p.features), 0)) AS BIGINT) AS count_mismatches,
-       m.latest_fetch
+       timezone('UTC', m.latest_fetch) AS latest_fetch
 FROM m JOIN quake_pages p ON p.dt = m.dt AND p.fetched_at = m.latest_fetch
 GROUP BY m.dt, m.fetches, m.latest_fetch
 """
