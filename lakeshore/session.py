@@ -97,3 +97,16 @@ def materialize(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> SparkSession:
+    """Keep streaming state in RocksDB (on executor disk) instead of the JVM heap.
+
+    Set it before a stateful stream first starts; a checkpoint keeps the
+    provider it was created with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    return spark
