@@ -131,3 +131,15 @@ def test_decode_object_keeps_objects_with_mistyped_fields(spark):
     assert out[0].after.id == 1 and out[0].source.lsn is None and out[0].op == "c"
     assert out[1] is None and out[2] is None and out[3] is None and out[4] is None
     assert out[5].after.id is None and out[5].op == "c"
+
+
+def test_indented_json_array_reads_one_row_per_element(spark, scratch):
+    import json
+    import os
+    from lakeshore.sources.files import json_scan
+    os.makedirs(f"{scratch}/drop")
+    # a made-up landed feed page, written indented
+    with open(f"{scratch}/drop/day.json", "w") as fh:
+        json.dump([{"id": 1, "name": "a"}, {"id": 2, "name": "b"}, {"id": 3}], fh, indent=2)
+    rows = json_scan(spark, f"{scratch}/drop", "id bigint, name string", multiline=True).collect()
+    assert sorted((r.id, r.name) for r in rows) == [(1, "a"), (2, "b"), (3, None)]
