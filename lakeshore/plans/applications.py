@@ -156,18 +156,18 @@ def application_latest_state(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def application_status_transitions(spark: SparkSession, tables: str) -> DataFrame:
-    """Every status change between consecutive snapshots of an application.
-
-    Groups are one application's snapshots, so they stay small at any scale.
-    Copies within a snapshot compare equal to their twin and emit nothing.
-    """
+    """Every status change between consecutive snapshots of an application."""
     session.prepare(spark)
     return status_transitions(read_table(spark, tables, "application_snapshots"))
 
 
 def status_transitions(snapshots: DataFrame) -> DataFrame:
-    """Status changes between consecutive snapshots; NULL equals NULL."""
-    snaps = snapshots.select("app_id", "dt", "status")
+    """Status changes between consecutive snapshots; NULL equals NULL.
+
+    Copies of a snapshot row collapse in a map-side aggregate first, so the
+    window over one application holds at most one row per snapshot.
+    """
+    snaps = snapshots.groupBy("app_id", "dt").agg(F.any_value("status", ignoreNulls=False).alias("status"))
     w = Window.partitionBy("app_id").orderBy("dt")
     prev = snaps.select(
         "app_id", "dt", "status",

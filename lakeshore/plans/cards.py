@@ -55,17 +55,20 @@ DEFAULT_RUN_TIME = _dt.datetime(2026, 4, 1, 10, 0, 0)
 
 
 def first_transactions(transactions: DataFrame) -> DataFrame:
-    """Each card's transaction rows at its earliest time of the load date; ties kept.
+    """Each card's earliest transaction time of the load date with its greatest amount.
 
     Amounts are read as decimals (unreadable text gives NULL) and times as
-    timestamps, so ``99.5`` never beats ``450.0`` as text would.
+    timestamps, so ``99.5`` never beats ``450.0`` as text would. Rows tied
+    at the earliest time, repeats included, collapse into one row per time
+    in a map-side aggregate before any join, so copies never multiply.
     """
     typed = transactions.select(
         "load_date", "card_num",
         F.col("amount").try_cast(AMOUNT_TYPE).alias("amount"),
         parse_timestamp_text("transaction_datetime").alias("tx_time"),
     )
-    return rows_at_group_min(typed, ["load_date", "card_num"], "tx_time")
+    per_time = typed.groupBy("load_date", "card_num", "tx_time").agg(F.max("amount").alias("amt"))
+    return rows_at_group_min(per_time, ["load_date", "card_num"], "tx_time")
 
 
 def card_mart(orders: DataFrame, statuses: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -74,15 +77,16 @@ def card_mart(orders: DataFrame, statuses: DataFrame, transactions: DataFrame) -
     First transactions join every status row of the card, then every order
     row with the status row's card hash; unmatched rows drop. Groups of card,
     transaction time, status and order fields (NULL grouping with NULL) keep
-    the greatest amount, so exact repeats of input rows change nothing.
+    the greatest amount. Each input is reduced to its distinct rows before
+    the joins, so exact repeats change nothing and never form pairs.
     """
     firsts = first_transactions(transactions)
-    with_status = firsts.join(statuses.select("load_date", "card_num", "card_num_md5", "status"),
-                              ["load_date", "card_num"], "inner")
-    with_order = with_status.join(orders.select("load_date", "card_num_md5", "card_order_dt", "url", "cookie"),
-                                  ["load_date", "card_num_md5"], "inner")
+    status_rows = statuses.select("load_date", "card_num", "card_num_md5", "status").distinct()
+    order_rows = orders.select("load_date", "card_num_md5", "card_order_dt", "url", "cookie").distinct()
+    with_status = firsts.join(status_rows, ["load_date", "card_num"], "inner")
+    with_order = with_status.join(order_rows, ["load_date", "card_num_md5"], "inner")
     grouped = with_order.groupBy("load_date", "card_num", "tx_time", "status", "card_order_dt", "url", "cookie").agg(
-        F.max("amount").alias("amt")
+        F.max("amt").alias("amt")
     )
     return grouped.select(
         "card_order_dt", "card_num", "cookie", "url",
