@@ -51,3 +51,13 @@ def test_mart_is_jvm_only(spark, tables):
     orders, statuses, transactions = (spark.read.parquet(f"{tables}/{n}.parquet")
                                       for n in ("card_orders", "card_statuses", "card_transactions"))
     assert no_python(plan(cards.card_mart(orders, statuses, transactions).where(F.col("status_flag"))))
+
+
+def test_state_merge_broadcasts_changed_keys(spark, scratch):
+    from lakeshore.streaming.jobs import merge_latest
+    state_path = f"{scratch}/state"
+    spark.range(10000).selectExpr("id", "id AS v", "false AS deleted", "0L AS ts_ms").write.parquet(state_path)
+    state = spark.read.parquet(state_path)
+    changes = spark.createDataFrame([(5, 50, False, 2)], "id bigint, v bigint, deleted boolean, ts_ms bigint")
+    text = plan(merge_latest(state, changes, "id", ["ts_ms"]))
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text and "LeftSemi" in text
