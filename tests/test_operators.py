@@ -143,3 +143,11 @@ def test_indented_json_array_reads_one_row_per_element(spark, scratch):
         json.dump([{"id": 1, "name": "a"}, {"id": 2, "name": "b"}, {"id": 3}], fh, indent=2)
     rows = json_scan(spark, f"{scratch}/drop", "id bigint, name string", multiline=True).collect()
     assert sorted((r.id, r.name) for r in rows) == [(1, "a"), (2, "b"), (3, None)]
+
+
+def test_days_after_watermarks(spark):
+    from lakeshore.operators.incremental import days_after
+    days = spark.createDataFrame([(dt.date(2026, 1, d),) for d in (1, 2, 3)], "load_date date")
+    assert days_after(days, "load_date", None).count() == 3
+    assert days_after(days, "load_date", dt.date(1970, 1, 1)).count() == 3
+    assert [r.load_date for r in days_after(days, "load_date", dt.date(2026, 1, 2)).collect()] == [dt.date(2026, 1, 3)]
