@@ -41,7 +41,7 @@ def decode_object(c, schema: str | T.StructType) -> Column:
     clean = F.struct(*[parsed[f.name].alias(f.name) for f in struct.fields])
     # a flagged row is kept when the flag came from a type mismatch, not from the syntax;
     # the syntax check runs only for flagged rows
-    usable = parsed.isNotNull() & (parsed[CORRUPT_FIELD].isNull() | is_json_object(text))
+    usable = parsed.isNotNull() & is_json(text) & (parsed[CORRUPT_FIELD].isNull() | is_json_object(text))
     return F.when(usable, clean)
 
 
@@ -49,12 +49,21 @@ def is_json_object(c) -> Column:
     """True when the text parses as a JSON object; false otherwise, NULL for NULL."""
     text = _col(c).cast("string")
     probe = F.from_json(text, with_corrupt_field("_probe string"), {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    return F.when(text.isNotNull(), probe.isNotNull() & probe[CORRUPT_FIELD].isNull())
+    return F.when(text.isNotNull(), probe.isNotNull() & probe[CORRUPT_FIELD].isNull() & is_json(text))
 
 
 def is_json(c) -> Column:
-    """True when the text is any valid JSON value."""
-    return F.try_parse_json(_col(c).cast("string")).isNotNull()
+    """True when the whole text is one JSON value; false otherwise, NULL for NULL.
+
+    The parser stops after the first value, so the text is parsed inside a list
+    and inside an object: text after the value breaks at least one of them.
+    Keys may repeat.
+    """
+    text = _col(c).cast("string")
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), with_corrupt_field("v string"), strict)
+    return F.when(text.isNotNull(), F.coalesce(F.size(listed) == 1, F.lit(False)) & held[CORRUPT_FIELD].isNull())
 
 
 def encode(c) -> Column:
@@ -72,7 +81,11 @@ def _python_literal_to_json(text: str | None) -> str | None:
     if not _is_plain(value):
         return None
     try:
-        return json.dumps(value, ensure_ascii=False, allow_nan=False)
+        converted = json.dumps(value, ensure_ascii=False, allow_nan=False)
+        converted.encode()
+        return converted
+    except UnicodeEncodeError:  # half of a surrogate pair stays an escape
+        return json.dumps(value, allow_nan=False)
     except ValueError:
         return None
 

@@ -70,21 +70,6 @@ def rows_at_group_min(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame
     return valid.join(firsts, on=keys + [col], how="inner").select(*df.columns)
 
 
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per key; NULL keys form their own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def group_min(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    """Smallest value of ``col`` per key."""
-    return df.groupBy(*keys).agg(F.min(col).alias(name or col))
-
-
-def group_max(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    """Greatest value of ``col`` per key, collapsing duplicates of the key."""
-    return df.groupBy(*keys).agg(F.max(col).alias(name or col))
-
-
 def global_max(df: DataFrame, col: str):
     """Greatest value of ``col`` as a Python value (NULL for an empty input).
 
@@ -93,16 +78,6 @@ def global_max(df: DataFrame, col: str):
     return df.agg(F.max(col).alias("m")).first()["m"]
 
 
-def global_count(df: DataFrame) -> int:
-    """Number of rows."""
-    return df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-
-
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``cols``."""
-    return df.select(*cols).distinct()
-
-
 def salted_aggregate(
     df: DataFrame,
     keys: Sequence[str],

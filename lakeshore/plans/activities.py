@@ -125,7 +125,8 @@ def activities_silver(spark: SparkSession, tables: str, root: str | None = None)
     base = root or session.new_location(spark, "silver-activities")
     silver = silver_rows(read_table(spark, tables, "activity_feed")).persist()
     try:
-        parquet_replace_table_partitioned(silver, f"{base}/lake", ["activity_type"])
+        # a partition folder can't tell an empty type from NULL, so the column itself stays in the files
+        parquet_replace_table_partitioned(silver.withColumn("type_folder", F.col("activity_type")), f"{base}/lake", ["type_folder"])
         append_new_activities(spark, silver, f"{base}/warehouse")
     finally:
         silver.unpersist()

@@ -132,13 +132,18 @@ def run_mart(spark: SparkSession, orders: DataFrame, statuses: DataFrame, transa
              mart_path: str, audit_path: str, run_time: _dt.datetime) -> DataFrame:
     """Build, store and audit the mart for every load date of the card orders.
 
-    The dates written are replaced, so a rerun leaves the mart unchanged;
-    each run appends one audit row per date with the count of rows stored.
-    Returns the stored rows of the dates run.
+    The dates run are replaced, also by no rows, so a rerun leaves the mart
+    unchanged; each run appends one audit row per date with the count of rows
+    stored. Returns the stored rows of the dates run. Only those partitions
+    are read back.
     """
-    write_mart(card_mart(orders, statuses, transactions), mart_path)
+    mart = session.materialize(card_mart(orders, statuses, transactions))
+    write_mart(mart, mart_path)
     run_dates = orders.select("load_date").distinct()
-    stored = read_mart(spark, mart_path).join(run_dates, "load_date", "left_semi")
+    days = {r["load_date"] for r in run_dates.collect()} - {None}
+    for day in sorted(days - {r["load_date"] for r in mart.select("load_date").distinct().collect()}):
+        csv_write(mart.drop("partition_date").limit(0), f"{mart_path}/partition_date={day}", mode="overwrite")
+    stored = read_mart(spark, mart_path).where(F.col("partition_date").isin(sorted(days)))
     append_audit(audit_rows(run_dates, stored, run_time), audit_path)
     return stored.select(*MART_COLUMNS)
 
@@ -210,10 +215,12 @@ def load_new_dates(spark: SparkSession, mart_path: str, warehouse_path: str) ->
     by month of ``load_date`` and sorted by ``card_order_dt`` in each file.
     Returns the rows appended.
     """
-    mart = read_mart(spark, mart_path).drop("partition_date")
+    mart = read_mart(spark, mart_path)
     warehouse = parquet_if_exists(spark, warehouse_path)
+    days = new_keys_only(mart.select("partition_date").distinct().withColumnRenamed("partition_date", "load_date"), warehouse, ["load_date"])
+    new_days = sorted(r["load_date"] for r in days.collect())  # one value for each day
     # fixed before the append, so the result is exactly the rows appended
-    fresh = session.materialize(new_keys_only(mart, warehouse, ["load_date"]))
+    fresh = session.materialize(mart.where(F.col("partition_date").isin(new_days) & F.col("load_date").isNotNull()).drop("partition_date"))
     stored = fresh.withColumn("load_month", F.substring("load_date", 1, 7))
     sorted_partitioned_table(stored, warehouse_path, ["load_month"], ["card_order_dt"], mode="append")
     return fresh

@@ -18,7 +18,7 @@ from lakeshore.functions.text import normalize_key
 from lakeshore.functions.time import event_date
 from lakeshore.operators.aggregates import rows_at_group_min
 from lakeshore.operators.incremental import newer_than, target_max
-from lakeshore.sinks.files import parquet_append_partitions
+from lakeshore.sinks.files import CSV_TEXT, parquet_append_partitions
 from lakeshore.sources.files import csv_scan, parquet_if_exists
 from lakeshore.tables import APP_INSTALLS_SCHEMA, read_table
 
@@ -46,12 +46,15 @@ def load_increment(spark: SparkSession, source: DataFrame, target_path: str) ->
 
     Strictly newer: rows equal to the latest time, older or NULL are not
     appended. A missing or empty target loads every row, NULL times
-    included. Returns the appended rows; the bound is fixed before the write,
-    so the returned plan does not change when the target grows.
+    included; nothing is newer than a target whose times are all NULL.
+    Returns the appended rows, computed once before the write.
     """
     target = parquet_if_exists(spark, target_path)
     bound = target_max(target, "ts", partition_col="event_date")
-    increment = with_event_date(newer_than(source, "ts", bound))
+    newer = newer_than(source, "ts", bound)
+    if bound is None and target is not None and not target.isEmpty():
+        newer = source.where(F.lit(False))
+    increment = session.materialize(with_event_date(newer))
     parquet_append_partitions(increment, target_path, ["event_date"])
     return increment
 
@@ -128,8 +131,7 @@ def export_layout(df: DataFrame, path: str, layout: str, partition_col: str = "e
         (writer_df.write.partitionBy(*cols) if cols else writer_df.write)
         .mode("overwrite")
         .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_TEXT)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )

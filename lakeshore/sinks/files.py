@@ -18,6 +18,11 @@ from pyspark.sql import DataFrame
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+# Text in delimited files is kept as it is: outer blanks stay, quotes are
+# doubled inside quoted values, and a line break inside quotes ends no row.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "lineSep": "\n"}
+
+
 def _clustered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *cols) if cols else df
 
@@ -67,6 +72,7 @@ def csv_write(df: DataFrame, path: str, cols: Sequence[str] = (), mode: str = "a
     """Write delimited text, optionally partitioned; ``mode='overwrite'`` with
     ``dynamic`` replaces only the partitions present in ``df``."""
     writer = _clustered(df, cols).write.mode(mode).option("header", header).option("sep", sep)
+    writer = writer.options(**CSV_TEXT)
     writer = writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
     writer = writer.option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
     if mode == "overwrite":
@@ -109,14 +115,15 @@ def sorted_partitioned_table(df: DataFrame, path: str, partition_by: Sequence[st
     split a large partition value over several tasks) and sorted by the
     partition columns first, then the order keys: sorting by the order keys
     alone would be undone when the writer regroups rows by partition. Each
-    task writes its own sorted file per partition value.
+    task writes its own sorted file per partition value. Mode ``overwrite``
+    replaces the whole table, so a partition absent from ``df`` goes.
     """
     parts = list(partition_by)
     (
         _clustered(df, parts)
         .sortWithinPartitions(*parts, *order_by)
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*parts)
         .parquet(path)
     )

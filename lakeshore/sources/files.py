@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.sinks.files import CSV_TEXT
+
 
 def _missing(exc: Exception) -> bool:
     text = str(exc)
@@ -46,11 +48,13 @@ def json_scan(spark: SparkSession, path: str, schema: str, multiline: bool = Fal
 def csv_scan(spark: SparkSession, path: str, sep: str = ";", header: bool = True, schema: str | None = None) -> DataFrame:
     """Read delimited text; every column is a string unless a schema is declared.
 
-    Surrounding blanks are kept, and an empty field reads as NULL.
+    Surrounding blanks and line breaks inside quoted text are kept, and an
+    empty field reads as NULL. A file is read by one task, since a line break
+    in it may not end a row.
     """
     reader = (
         spark.read.option("sep", sep).option("header", header)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_TEXT).option("multiLine", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
     )
     if schema:

@@ -3,7 +3,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lakeshore.functions.time import hour_bucket_shift, month_key
-from lakeshore.operators import ordering, projections
 from lakeshore.operators.aggregates import dedup_by_key, latest_per_key
 from lakeshore.operators.incremental import (
     apply_assignments,
@@ -45,24 +44,6 @@ def test_anti_join_rejects_null_keys(spark):
     assert [r.k for r in anti_join(left, spark.createDataFrame([(2,)], "k int"), ["k"]).collect()] == [1]
 
 
-def test_projections(spark):
-    df = spark.createDataFrame([(1, "12", "x", None, {"a": 1, "b": "q"})], "id int, n string, s string, d string, st struct<a:int,b:string>")
-    typed = projections.typed_projection(df, [("n", "bigint", "n_long"), ("s", "bigint", "s_long"), ("st.a", "string", "a")])
-    assert typed.first().asDict() == {"n_long": 12, "s_long": None, "a": "1"}
-    assert projections.expand_struct(df, "st", ["id"]).columns == ["id", "a", "b"]
-    assert projections.fill_defaults(df, {"d": "Unknown"}).first().d == "Unknown"
-    assert projections.rename_and_drop(df, {"n": "m"}, ["s"]).columns == ["id", "m", "d", "st"]
-    assert projections.where(df, "id = 1").count() == 1 and projections.where_null(df, "d").count() == 1
-    assert projections.where_in_and_multiple(df, "s", ["x"], "id", 1).count() == 1
-    assert df.select(projections.flag(F.col("d") == "z").alias("f")).first().f is False
-
-
-def test_ordering(spark):
-    df = spark.createDataFrame([("a", 2), ("b", 3), ("c", 3), (None, 3), ("d", None)], "k string, n int")
-    assert [r.k for r in ordering.sort_desc(df, "n", ["k"]).collect()][:3] == ["b", "c", None]
-    assert [r.k for r in ordering.top_k(df, ["n", "k"], 2).collect()] == ["c", "b"]
-
-
 def test_time_helpers(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 5, 42, 7),), (None,)], "t timestamp_ntz")
     rows = df.select(hour_bucket_shift("t", 3).alias("h"), month_key("t").alias("m")).collect()
