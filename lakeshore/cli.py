@@ -21,13 +21,14 @@ from lakeshore.plans import (
     cards,
     change_topics,
     credit_leads,
+    customs,
     earthquakes,
     installs,
     monitoring,
     orders,
 )
 
-MODULES = (activities, applications, cards, change_topics, credit_leads, earthquakes, installs, monitoring, orders)
+MODULES = (activities, applications, cards, change_topics, credit_leads, customs, earthquakes, installs, monitoring, orders)
 
 
 def jobs() -> dict:

@@ -165,6 +165,14 @@ def partition_profile(df: DataFrame) -> DataFrame:
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def stored_profile(table: DataFrame, partition_col: str) -> DataFrame:
+    """Rows and data files of every partition of a stored table, and the rows of its fullest file."""
+    by_file = table.groupBy(partition_col, F.input_file_name().alias("_file")).agg(F.count("*").alias("_rows"))
+    return by_file.groupBy(partition_col).agg(
+        F.sum("_rows").alias("row_count"), F.count("*").alias("files"), F.max("_rows").alias("largest_file_rows")
+    )
+
+
 def row_count_audit(df: DataFrame, date_col: str, mart_name: str, run_time) -> DataFrame:
     """Audit rows: mart name, date, row count per date and the run time as text."""
     counts = df.groupBy(date_col).agg(F.count(F.lit(1)).alias("total_rows"))

@@ -17,7 +17,7 @@ from lakeshore import session
 from lakeshore.functions.text import normalize_key
 from lakeshore.functions.time import event_date
 from lakeshore.operators.aggregates import rows_at_group_min
-from lakeshore.operators.incremental import newer_than, target_max
+from lakeshore.operators.incremental import newer_than, stored_profile, target_max
 from lakeshore.sinks.files import CSV_TEXT, parquet_append_partitions
 from lakeshore.sources.files import csv_scan, parquet_if_exists
 from lakeshore.tables import APP_INSTALLS_SCHEMA, read_table
@@ -30,6 +30,7 @@ FOLDER_JOBS = (
     "installs_os_normalized",
     "installs_daily_counts",
     "installs_csv_layout_export",
+    "install_partition_profile",
 )
 
 LAKE_COLUMNS = ["user_id", "os", "ts", "event_date"]
@@ -66,6 +67,13 @@ def installs_initial_load(spark: SparkSession, tables: str, target_path: str | N
     return load_increment(spark, read_table(spark, tables, "app_installs"), target)
 
 
+def install_partition_profile(spark: SparkSession, tables: str, target_path: str | None = None) -> DataFrame:
+    """Load the install table and profile its partitions as stored, to check the layout the loader writes."""
+    target = target_path or session.new_location(spark, "lake-app-installs")
+    installs_initial_load(spark, tables, target)
+    return stored_profile(spark.read.parquet(target), "event_date")
+
+
 def first_installs(installs: DataFrame) -> DataFrame:
     """Each user's rows at their earliest install time; ties and repeats kept."""
     return rows_at_group_min(installs.select("user_id", "os", "ts"), ["user_id"], "ts")
