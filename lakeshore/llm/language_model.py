@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,19 +107,21 @@ def walk_shard(learned_tokens: int, shards: int):
 
     def run(table: pa.Table) -> pa.Table:
         texts, learn, counts = joined(table["texts"], np.int64), joined(table["learn"], bool), joined(table["counts"], np.int32)
-        sizes = np.array([len(x) // 8 for x in table["words"].to_pylist()])
-        places = np.array([len(x) // 4 for x in table["tokens"].to_pylist()])
+        sizes, places = (np.asarray(pc.binary_length(table[name]), np.int64) // width for name, width in (("words", 8), ("tokens", 4)))
         distinct, which = np.unique(joined(table["words"], np.uint64), return_inverse=True)
-        token = which[joined(table["tokens"], np.int32) + np.repeat(np.cumsum(sizes) - sizes, places)]
-        owner, learned = np.repeat(np.arange(len(texts)), counts), np.repeat(learn, counts)
-        seen = np.bincount(token[learned], minlength=len(distinct))
-        _, arc = np.unique(token.astype(np.int64) << 32 | joined(table["before"], np.uint32), return_inverse=True)
-        taken = np.bincount(arc[learned], minlength=arc.max() + 1)[arc]
-        count = seen[token]
+        arc = which[joined(table["tokens"], np.int32) + np.repeat(np.cumsum(sizes) - sizes, places)]
+        arc = arc << 32 | joined(table["before"], np.uint32)
+        arcs, arc = np.unique(arc, return_inverse=True)
+        arc = arc.astype(np.int32)
+        # Weights are worked out once for each arc; only their sums run over all tokens.
+        word, taken = arcs >> 32, np.bincount(arc[np.repeat(learn, counts)], minlength=len(arcs))
+        seen = np.bincount(word, weights=taken, minlength=len(distinct))
+        count = seen[word]
         known = count > 0
         unigram = np.where(known, count - DISCOUNT, 1.0) / max(learned_tokens, 1)
-        parts = [np.ones(len(token)), known, np.log10(count + 1), np.where(known, np.log10(taken + BACKOFF * unigram), 0), np.log10(count + BACKOFF)]
-        sums = np.stack([np.bincount(owner, weights=x, minlength=len(texts)) for x in parts])
+        parts = [np.ones(len(arcs)), known.astype(float), np.log10(count + 1), np.where(known, np.log10(taken + BACKOFF * unigram), 0), np.log10(count + BACKOFF)]
+        owner = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
+        sums = np.stack([np.bincount(owner, weights=x[arc], minlength=len(texts)) for x in parts])
         keys, first = np.unique(texts, return_index=True)  # copies have the same sums
         group = (keys.view(np.uint64) % np.uint64(shards)).astype(np.int32)
         order = np.argsort(group, kind="stable")
