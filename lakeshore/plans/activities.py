@@ -180,8 +180,8 @@ def drain_topic(messages: DataFrame, landing_path: str, run_day: _dt.date) -> Da
 
     Writes nothing when the read yields no row. Returns the landed rows.
     """
-    rows = drain_rows(messages)
-    if not rows.limit(1).count():
+    rows = session.materialize(drain_rows(messages))  # decoded once for the test and the write
+    if rows.isEmpty():
         return None
     json_lines_replace_partitions(rows.withColumn("dt", F.lit(run_day).cast("date")), landing_path, ["dt"])
     landed = messages.sparkSession.read.schema(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore import session
 from lakeshore.functions.numeric import decode_binary_decimal
@@ -55,10 +56,15 @@ def lead_versions(messages: DataFrame) -> DataFrame:
 
 
 def stream_lead_versions(spark: SparkSession, messages_path: str | None, lake_path: str, checkpoint: str,
-                         bootstrap: str | None = None) -> None:
-    """Stream lead versions from the topic (Kafka, or Kafka-shaped files) into the lake."""
-    stream = topic_stream(spark, LEAD_TOPIC, bootstrap=bootstrap, path=messages_path)
-    append_to_lake(lead_versions(stream), lake_path, checkpoint, ["event_date"])
+                         bootstrap: str | None = None, starting_offsets: str = "earliest", spread: int = 4,
+                         available_now: bool = True) -> StreamingQuery:
+    """Stream lead versions from the topic (Kafka, or Kafka-shaped files) into the lake.
+
+    Stops once it has caught up; without ``available_now`` the returned query
+    keeps running.
+    """
+    stream = topic_stream(spark, LEAD_TOPIC, bootstrap=bootstrap, path=messages_path, starting_offsets=starting_offsets)
+    return append_to_lake(lead_versions(stream), lake_path, checkpoint, ["event_date"], available_now=available_now, spread=spread)
 
 
 def credit_leads_cdc_stream(spark: SparkSession, tables: str) -> DataFrame:

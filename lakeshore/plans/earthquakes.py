@@ -130,7 +130,7 @@ def load_new_days(spark: SparkSession, pages: DataFrame, regions: DataFrame, war
     """
     warehouse = parquet_if_exists(spark, warehouse_path)
     last = target_max(warehouse, "load_date")
-    rows = days_after(enriched_events(pages, regions), "load_date", last)
+    rows = session.materialize(days_after(enriched_events(pages, regions), "load_date", last))
     parquet_append(rows, warehouse_path)
     return rows
 
@@ -178,7 +178,7 @@ def daily_flatten_from_landing(spark: SparkSession, landing_path: str, day: _dt.
     from lakeshore.plans.landing import read_landed_day
 
     landed = read_landed_day(spark, landing_path, day, wait_seconds, poll_seconds)
-    rows = flatten_day(pages_from_landing(landed))
+    rows = session.materialize(flatten_day(pages_from_landing(landed)))
     parquet_append(rows, warehouse_path)
     return rows
 
