@@ -175,23 +175,27 @@ def debit_card_mart_daily_run(spark: SparkSession, tables: str, execution_date:
 def read_daily_files(spark: SparkSession, path: str, day: _dt.date | None = None) -> DataFrame:
     """Daily ``;``-separated files with header, every column as text.
 
-    With ``day``, only that load date's rows are kept (the files of one day
-    when they are laid out by date).
+    ``{date}`` in ``path`` stands for the day in the files' names
+    (``/drops/orders/{date}.csv``): with ``day`` only that day's file is
+    opened, without it the files of all days. Rows of other load dates are
+    left out either way when ``day`` is given.
     """
-    df = csv_scan(spark, path, sep=";", header=True)
+    df = csv_scan(spark, path.replace("{date}", "*" if day is None else day.isoformat()), sep=";", header=True)
     return df if day is None else df.where(F.col("load_date") == F.lit(day.isoformat()))
 
 
 def debit_card_mart_from_files(spark: SparkSession, orders_path: str, statuses_path: str, transactions_path: str,
-                               root: str, run_time: _dt.datetime, execution_date: _dt.date | None = None) -> DataFrame:
+                               root: str, run_time: _dt.datetime | None = None,
+                               execution_date: _dt.date | None = None) -> DataFrame:
     """The mart job over the daily text drops: read as text, store, audit.
 
     ``execution_date`` restricts the run to one load date (a scheduled daily
-    run); without it every date in the files is processed.
+    run); without it every date in the files is processed. The audit notes
+    ``run_time``, by default the present.
     """
     session.prepare(spark)
     frames = [read_daily_files(spark, p, execution_date) for p in (orders_path, statuses_path, transactions_path)]
-    return run_mart(spark, *frames, f"{root}/mart", f"{root}/audit", run_time)
+    return run_mart(spark, *frames, f"{root}/mart", f"{root}/audit", run_time or _dt.datetime.now(_dt.timezone.utc))
 
 
 def debit_card_mart_audit(spark: SparkSession, tables: str, run_time: _dt.datetime = DEFAULT_RUN_TIME,
