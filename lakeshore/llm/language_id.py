@@ -35,14 +35,15 @@ NEAR_TOP = 0.4
 SIZES = (2, 3, 4)
 CELLS = 1 << 21
 HASHES = 2
+BLOCK = 1 << 19  # letters looked at together, which bounds the memory that a long text takes
 
 # ASCII characters that are not letters become a space.
 _BYTES = np.arange(256)
 LETTERS = np.where(((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) | (_BYTES >= 128), _BYTES, 32).astype(np.uint8)
 
 
-def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every n-gram of every text as a number, and the text it belongs to.
+def ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every n-gram of every text as a number, and the text it belongs to, a block at a time.
 
     N-grams are 2 to 4 bytes of the lower-case letters; one that spans two
     words holds the space between them. The size is part of the number.
@@ -52,19 +53,18 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
     spaces = (letters[1:] == 32) & (letters[:-1] == 32)
     keep = np.concatenate([[True], ~spaces]) if len(letters) else np.zeros(0, bool)
-    letters, text = letters[keep].astype(np.int64), text[keep]
-    codes, owners = [], []
-    for size in SIZES:
-        if len(letters) < size:
-            continue
-        code = np.full(len(letters) - size + 1, size, np.int64)
-        for k in range(size):
-            code = code << 8 | letters[k : len(letters) - size + 1 + k]
-        same = text[: len(code)] == text[size - 1 :]
-        codes.append(code[same])
-        owners.append(text[: len(code)][same])
-    none = [np.zeros(0, np.int64)]
-    return np.concatenate(codes or none), np.concatenate(owners or none)
+    letters, text = letters[keep], text[keep]
+    for start in range(0, len(letters), BLOCK):
+        block = letters[start : start + BLOCK + SIZES[-1] - 1].astype(np.int64)
+        for size in SIZES:
+            n = min(BLOCK, len(letters) - start - size + 1)
+            if n <= 0:
+                continue
+            code = np.full(n, size, np.int64)
+            for k in range(size):
+                code = code << 8 | block[k : k + n]
+            same = text[start : start + n] == text[start + size - 1 : start + size - 1 + n]
+            yield code[same], text[start : start + n][same]
 
 
 def cells(codes: np.ndarray) -> Iterator[np.ndarray]:
@@ -90,15 +90,17 @@ class LanguageFilters:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The best language of each text, and how far it leads: 0 (not at all) to 1."""
-        codes, owners = ngrams(texts)
-        found = None
-        for at in cells(codes):
-            found = self.cells[at] if found is None else found & self.cells[at]
-        total = np.bincount(owners, minlength=len(texts))
-        scores = np.zeros((len(self.languages), len(texts)))
-        for k, rate in enumerate(self.false_rates):
-            held = np.bincount(owners, weights=(found >> found.dtype.type(k)) & 1, minlength=len(texts))
-            scores[k] = np.maximum(held - rate * total, 0) / max(1 - rate, 1e-9)
+        total = np.zeros(len(texts))
+        held = np.zeros((len(self.languages), len(texts)))
+        for codes, owners in ngrams(texts):
+            found = None
+            for at in cells(codes):
+                found = self.cells[at] if found is None else found & self.cells[at]
+            total += np.bincount(owners, minlength=len(texts))
+            for k in range(len(self.languages)):
+                held[k] += np.bincount(owners[found >> found.dtype.type(k) & 1 == 1], minlength=len(texts))
+        rates = self.false_rates[:, None]
+        scores = np.maximum(held - rates * total, 0) / np.maximum(1 - rates, 1e-9)
         ranked = np.sort(scores, axis=0)
         second = ranked[-2] if len(ranked) > 1 else 0
         lead = (ranked[-1] - second) / np.maximum(ranked[-1], 1e-9)
@@ -126,10 +128,10 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_parts(batch, "text"):
-                codes, owners = ngrams(part["text"])
-                language = np.asarray(pc.index_in(part["lang"], pa.array(languages)), dtype=np.int64)[owners]
-                seen, times = np.unique(codes << 6 | language, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen >> 6, seen & 63, times)], names=["code", "k", "n"])
+                language = np.asarray(pc.index_in(part["lang"], pa.array(languages)), dtype=np.int64)
+                for codes, owners in ngrams(part["text"]):
+                    seen, times = np.unique(codes << 6 | language[owners], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen >> 6, seen & 63, times)], names=["code", "k", "n"])
 
     seen = chosen.mapInArrow(count, "code long, k long, n long").groupBy("code", "k").agg(F.sum("n").alias("n"))
     table = seen.where(F.col("n") >= LEAST_SEEN).toArrow()
