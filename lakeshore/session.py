@@ -18,13 +18,15 @@ from pyspark.sql import SparkSession
 # Runtime SQL settings every job relies on: UTC for all instant <-> date
 # conversions, and adaptive execution to coalesce small shuffles, split
 # skewed join partitions and rebalance partitioned writes at runtime.
-# Overwrite modes are set per write, never for the whole session.
+# Overwrite modes are set per write, never for the whole session. Batches sent
+# to Python are bounded by size as well as rows, so long texts don't pile up.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
 }
 
 
