@@ -40,26 +40,29 @@ BOILERPLATE_NAMES = re.compile(
     r"newsletter|notice|pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story)(?:$|[\s_-])")
+# Names such as "has-sidebar" tell what a page has elsewhere, not what the element is.
+LAYOUT_NAMES = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S+")
 
 # Costs of a label that goes against the surroundings, and of a change of label.
 CERTAIN, LIKELY, NEXT, SAME_ELEMENT = 40, 12, 1, 4
 
 
 class PageBlocks(HTMLParser):
-    """Reads a page into blocks: (text, text in links, surroundings, element)."""
+    """Reads a page into blocks, (text, text in links, innermost element, element for its neighbours), and elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int]] = []  # tag, surroundings inside it, number
-        self.blocks: list[tuple[str, int, str, int]] = []
+        self.open: list[tuple[str, bool, int]] = []  # tag, whether its text is unseen, number
+        self.blocks: list[tuple[str, int, int, int]] = []
+        self.elements: list[tuple[int, str, str, str]] = [(0, "", "", "")]  # parent, tag, names, what the names say
         self.parts: list[str] = []
-        self.linked = self.elements = 0
+        self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            holder = next((o for o in reversed(self.open) if o[0] in BLOCKS and o[0] != "p"), ("", "", 0))
-            self.blocks.append((text, self.linked, self.open[-1][1] if self.open else "", holder[2]))
+            holder = next((o for o in reversed(self.open) if o[0] in BLOCKS and o[0] != "p"), ("", False, 0))
+            self.blocks.append((text, self.linked, self.open[-1][2] if self.open else 0, holder[2]))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -73,17 +76,14 @@ class PageBlocks(HTMLParser):
             return
         if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        around = self.open[-1][1] if self.open else ""
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        hidden = any(k == "hidden" for k, _ in attrs)
-        if tag in UNSEEN or around == "unseen" or hidden:
-            around = "unseen"
-        elif tag in SURROUNDINGS or (names and BOILERPLATE_NAMES.search(names)) or (tag == "header" and around != "content"):
-            around = "boilerplate"
-        elif around != "boilerplate" and (tag in CONTENT or (names and CONTENT_NAMES.search(names))):
-            around = "content"
-        self.elements += 1
-        self.open.append((tag, around, self.elements))
+        unseen = tag in UNSEEN or any(k == "hidden" for k, _ in attrs) or bool(self.open and self.open[-1][1])
+        says = ""
+        if names and tag not in ("html", "body"):
+            own = LAYOUT_NAMES.sub(" ", names)
+            says = "boilerplate" if BOILERPLATE_NAMES.search(own) else "content" if CONTENT_NAMES.search(own) else ""
+        self.elements.append((self.open[-1][2] if self.open else 0, tag, names, says))
+        self.open.append((tag, unseen, len(self.elements) - 1))
 
     def leave(self, tag: str) -> None:
         for k in range(len(self.open) - 1, -1, -1):
@@ -101,13 +101,57 @@ class PageBlocks(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][1] == "unseen":
+        if self.open and self.open[-1][1]:
             return
         self.parts.append(data)
         if any(o[0] == "a" for o in self.open[-4:]):
             self.linked += len(data)
 
 
+def surroundings(elements: list[tuple[int, str, str, str]], lifted: set[int]) -> list[str]:
+    """What each element's text counts as by the elements around it; forms and boilerplate names in ``lifted`` say nothing."""
+    around = [""]
+    for k, (parent, tag, _, says) in enumerate(elements[1:], 1):
+        above = around[parent]
+        if k in lifted:
+            says = ""
+        if (tag in SURROUNDINGS and not (tag == "form" and k in lifted)) or says == "boilerplate" or (tag == "header" and above != "content"):
+            around.append("boilerplate")
+        elif above != "boilerplate" and (tag in CONTENT or says == "content"):
+            around.append("content")
+        else:
+            around.append(above)
+    return around
+
+
+def judged_blocks(reader: PageBlocks) -> list[tuple[str, int, str, int]]:
+    """Blocks as (text, text in links, surroundings, element).
+
+    A wrapper may be named after a sidebar or banner and still hold the page's
+    article, which is the content element with the most text. The names of what
+    holds it are ignored, also where they recur around further articles.
+    """
+    elements = reader.elements
+    around = surroundings(elements, set())
+    size, holds = [0] * len(elements), [tag in CONTENT or says == "content" for _, tag, _, says in elements]
+    for text, linked, own, _ in reader.blocks:
+        size[own] += max(len(text) - linked, 0)
+    kept = sum(n for n, a in zip(size, around) if a != "boilerplate")
+    own_content = [k for k, held in enumerate(holds) if held]
+    for k in range(len(elements) - 1, 0, -1):
+        size[elements[k][0]] += size[k]
+        holds[elements[k][0]] |= holds[k]
+    article = max(own_content, key=size.__getitem__, default=0)
+    if around[article] == "boilerplate" and size[article] > kept:
+        names, at = set(), article
+        while at:
+            if elements[at][3] == "boilerplate" or elements[at][1] == "form":
+                names.add(elements[at][1:3])
+            at = elements[at][0]
+        around = surroundings(elements, {k for k, e in enumerate(elements) if holds[k] and e[1:3] in names})
+    return [(text, linked, around[own], holder) for text, linked, own, holder in reader.blocks]
+
+
 def costs(block: tuple[str, int, str, int]) -> tuple[int, int]:
     """What it costs to drop a block, and to keep it."""
     text, linked, around, _ = block
@@ -158,11 +202,12 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
+    blocks = judged_blocks(reader)
     # Blocks in a row with the same surroundings and costs on the same side are one node.
     groups: list[list[int]] = []
     drop, keep, edges = [], [], []
     previous = None
-    for k, block in enumerate(reader.blocks):
+    for k, block in enumerate(blocks):
         d, b = costs(block)
         kind = (block[2], block[3], d > b)
         if kind == previous:
@@ -171,14 +216,14 @@ def main_text(html: str | None) -> str:
             keep[-1] += b
         else:
             if groups:
-                same = block[3] == reader.blocks[k - 1][3]
+                same = block[3] == blocks[k - 1][3]
                 edges.append((len(groups) - 1, len(groups), SAME_ELEMENT if same else NEXT))
             groups.append([k])
             drop.append(d)
             keep.append(b)
         previous = kind
     chosen = content_side(drop, keep, edges)
-    return "\n\n".join(reader.blocks[k][0] for group, own in zip(groups, chosen) if own for k in group)
+    return "\n\n".join(blocks[k][0] for group, own in zip(groups, chosen) if own for k in group)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -20,6 +20,16 @@ def test_pages_without_an_article_element():
     assert page_text.main_text(page) == f"{long.strip()}\n\nShort.\n\n{long.strip()}"
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    for start in ('<body class="post no-sidebar">', '<div class="has-sidebar">', '<div id="banner-layout">', '<form class="widget"><div role="navigation">'):
+        for tag in ("article", "main", 'div class="entry"', 'article class="post tag-newsletter"'):
+            page = f"""{start}<nav>Home</nav><{tag}><h1>Title</h1><p>The text of the article.</p><div class="comments"><article>Nice!</article></div>
+            </{tag.split()[0]}><div class="sidebar"><article>Teaser</article></div>"""
+            assert page_text.main_text(page) == "Title\n\nThe text of the article.", (start, tag)
+    two = '<div class="widget"><article>First article</article></div><div class="widget">Search</div><div class="widget"><article>Second</article></div>'
+    assert page_text.main_text(two) == "First article\n\nSecond"
+
+
 def test_odd_pages():
     for page in (None, "", "  ", "<", "<!-- x", "<script>x", "<p></p>", "<nav>a</nav>", "</p></div>"):
         assert page_text.main_text(page) in ("", "<")
