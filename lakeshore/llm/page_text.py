@@ -2,7 +2,7 @@
 
 A page is read into blocks of text. Each block has a cost for being called
 boilerplate and one for being called content, judged from the elements around
-it, its links and its length. Neighbouring blocks, and more so those in the same
+it, its links and its length. Being short only counts against a block of links. Neighbouring blocks, and more so those in the same
 element, cost something to be told apart. The cheapest labelling of all blocks
 is a minimum cut between content and boilerplate, found by maximum flow.
 
@@ -33,6 +33,8 @@ BLOCKS = {
 SPACES = {"br", "td", "th", "option"}
 # A new element of these kinds ends an open one of the same kind.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+# Neighbours of these belong together by the element around them.
+PARTS = {"p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6"}
 SURROUNDINGS = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"}
 CONTENT = {"article", "main"}
 BOILERPLATE_NAMES = re.compile(
@@ -42,9 +44,12 @@ BOILERPLATE_NAMES = re.compile(
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story)(?:$|[\s_-])")
 # Names such as "has-sidebar" tell what a page has elsewhere, not what the element is.
 LAYOUT_NAMES = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S+")
+UNENDED_COMMENT = re.compile(r"<!--[^<>]*>?")
 
 # Costs of a label that goes against the surroundings, and of a change of label.
 CERTAIN, LIKELY, NEXT, SAME_ELEMENT = 40, 12, 1, 4
+# Text that nothing speaks against is worth more than its two neighbours in other elements.
+UNMARKED = 2 * NEXT + 1
 
 
 class PageBlocks(HTMLParser):
@@ -61,7 +66,7 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            holder = next((o for o in reversed(self.open) if o[0] in BLOCKS and o[0] != "p"), ("", False, 0))
+            holder = next((o for o in reversed(self.open) if o[0] in BLOCKS and o[0] not in PARTS), ("", False, 0))
             self.blocks.append((text, self.linked, self.open[-1][2] if self.open else 0, holder[2]))
         self.parts, self.linked = [], 0
 
@@ -156,12 +161,13 @@ def costs(block: tuple[str, int, str, int]) -> tuple[int, int]:
     """What it costs to drop a block, and to keep it."""
     text, linked, around, _ = block
     drop, keep = {"content": (CERTAIN, 0), "boilerplate": (0, CERTAIN)}.get(around, (0, 0))
+    words = text.count(" ") + 1
+    if not around:
+        drop += min(UNMARKED + words // 4, LIKELY)
     if 2 * linked > len(text):
         keep += LIKELY
-    if not around:
-        words = text.count(" ") + 1
-        drop += min(words // 4, LIKELY)
-        keep += max(LIKELY // 2 - words // 4, 0)
+        if not around:
+            keep += max(LIKELY // 2 - words // 4, 0)
     return drop, keep
 
 
@@ -200,6 +206,9 @@ def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by an empty line."""
     reader = PageBlocks()
     reader.feed(html or "")
+    if reader.rawdata.startswith("<!--"):  # a comment without an end, which would be read as text
+        rest, reader.rawdata = UNENDED_COMMENT.sub("", reader.rawdata), ""
+        reader.feed(rest)
     reader.close()
     reader.end_block()
     blocks = judged_blocks(reader)

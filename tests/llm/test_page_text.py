@@ -30,6 +30,15 @@ def test_names_of_wrappers_do_not_hide_the_article():
     assert page_text.main_text(two) == "First article\n\nSecond"
 
 
+def test_short_text_without_links_is_kept():
+    long = "This paragraph tells the story in many words. " * 4
+    parts = [long.strip(), "A heading", long.strip(), "One item", "Two", long.strip(), "Yes.", "No.", "Why?", "Because.", "I see."]
+    body = "<p>{}</p><h2>{}</h2><p>{}</p><ul><li>{}</li><li>{}</li></ul><p>{}</p>".format(*parts) + "".join(f"<p>{x}</p>" for x in parts[6:])
+    menu = "<ul><li><a href=a>Home</a></li><li><a href=b>News</a></li></ul>"
+    assert page_text.main_text(f"{menu}<div>{body}</div>{menu}") == "\n\n".join(parts)
+    assert page_text.main_text("<nav>Home</nav><div>Hello world</div><footer>2020</footer>") == "Hello world"
+
+
 def test_odd_pages():
     for page in (None, "", "  ", "<", "<!-- x", "<script>x", "<p></p>", "<nav>a</nav>", "</p></div>"):
         assert page_text.main_text(page) in ("", "<")
