@@ -1,7 +1,7 @@
 """Finding and masking personal data with Spark SQL expressions only.
 
 Regular expressions propose spans, checksums and range tests confirm them, and
-words just before a span raise its score. E-mail, IP address, card and phone
+words near a span, on either side, raise its score. E-mail, IP address, card and phone
 spans stand on their own once confirmed. Two more kinds, ``iban`` (confirmed by
 the mod-97 checksum) and ``national_id`` (three, two and four digits), are kept
 only from ``min_score`` on, so a bare digit pattern needs a telling word nearby.
@@ -24,7 +24,27 @@ EMAIL = rf"(?:\G|(?<!{LOCAL_PART})){LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]*[ ().0-9-][0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+# Characters of an account number by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def account_number(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+    return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+
+# Countries that aren't listed may have any length.
+OTHER_IBAN = rf"(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+IBAN = (
+    r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:"
+    + "|".join([*(account_number(*of) for of in IBAN_LENGTHS.items()), OTHER_IBAN]) + r")(?![A-Za-z0-9])"
+)
 NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -91,14 +111,11 @@ def spans_of_kind(text: Column, kind: str, pattern: str, possible: Column, base_
         F.split(text, pattern, -1).alias("before"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
     )
-    nothing = F.from_json(F.lit("[]"), "array<struct<start:int,value:string,context:string>>")
+    nothing = F.from_json(F.lit("[]"), "array<struct<start:int,value:string>>")
 
     def place(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["before"])
-        found = F.struct(
-            start.alias("start"), part["value"].alias("value"),
-            F.lower(F.right(part["before"], F.lit(CONTEXT_CHARS))).alias("context"),
-        )
+        found = F.struct(start.alias("start"), part["value"].alias("value"))
         return F.struct(
             (start + F.coalesce(F.length(part["value"]), F.lit(0))).alias("at"),
             F.when(part["value"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(found))).alias("found"),
@@ -106,11 +123,18 @@ def spans_of_kind(text: Column, kind: str, pattern: str, possible: Column, base_
 
     placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("found")), place, lambda done: done["found"])
     confirmed = F.filter(placed, lambda s: is_confirmed(kind, s["value"]))
+
+    def context(span: Column) -> Column:
+        start = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
+        before = F.substring(text, start + 1, span["start"] - start)
+        after = F.substring(text, span["start"] + F.length(span["value"]) + 1, F.lit(CONTEXT_CHARS))
+        return F.lower(F.concat(before, F.lit("\n"), after))
+
     scored = F.transform(
         confirmed,
         lambda s: F.struct(
             s["start"].alias("start"), (s["start"] + F.length(s["value"])).alias("end"), F.lit(kind).alias("kind"),
-            (F.lit(base_score) + F.when(s["context"].rlike(CONTEXT[kind]), 0.3).otherwise(0.0)).alias("score"),
+            (F.lit(base_score) + F.when(context(s).rlike(CONTEXT[kind]), 0.3).otherwise(0.0)).alias("score"),
         ),
     )
     none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,kind:string,score:double>>")

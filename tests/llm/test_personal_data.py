@@ -73,6 +73,26 @@ def test_checksums_and_context_decide_added_kinds(spark):
     assert kinds == [["iban"], [], ["national_id"], []]
 
 
+def test_account_numbers_end_at_their_length(spark):
+    texts = [
+        "BE68 5390 0754 7034 BIC GEBABEBB", "BE68 5390 0754 7034 12 EUR", "BE68539007547034 DE89 3704 0044 0532 0130 00 A1",
+        "NO93 8601 1117 947 OK", "BE68 5390 0754 7035 BIC",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pd_ops.find_personal_data(rows).orderBy("doc_id").collect()
+    got = [[r["text"][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "iban"] for r in found]
+    assert got == [["BE68 5390 0754 7034"], ["BE68 5390 0754 7034"], ["BE68539007547034", "DE89 3704 0044 0532 0130 00"], ["NO93 8601 1117 947"], []]
+
+
+def test_context_is_read_on_both_sides_and_past_other_spans(spark):
+    texts = ["078-05-1120 (SSN)", "SSN: 078-05-1120, 219-09-9999", "078-05-1120" + " " * 60 + "SSN", "é日😀 078-05-1120 is my ssn"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pd_ops.find_personal_data(rows).orderBy("doc_id").collect()
+    assert [[s["start"] for s in r["spans"]] for r in found] == [[0], [5, 18], [], [4]]
+    masked = pd_ops.mask_personal_data(pd_ops.find_personal_data(rows)).orderBy("doc_id").collect()
+    assert masked[1]["text"] == "SSN: [NATIONAL_ID], [NATIONAL_ID]"
+
+
 def test_masking_replaces_spans_and_keeps_the_rest(spark):
     rows = spark.createDataFrame(
         [(1, "é a@b.cd, 10.0.0.1!", 5), (2, None, 5), (3, "clean", 5), (4, "+111.111.111.111 x", 5)],
