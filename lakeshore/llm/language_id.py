@@ -7,13 +7,15 @@ that language's filter, less those expected by false positives alone.
 
 An n-gram belongs to the languages in which it is frequent: its share of the
 language's n-grams is at least ``NEAR_TOP`` of its largest share in any. The
-filters have a fixed size, so what is sent to the executors does not grow.
+filters have a fixed size, so what is sent to the executors grows only with the
+number of languages: 16 MB for every 64.
 
 NULL texts and texts without a letter get the language ``und`` and score 0.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,7 @@ from lakeshore.tables import read_table
 UNDETERMINED = "und"
 # Labelled documents learned from for each language, about; more add little.
 DOCUMENTS_PER_LANGUAGE = 2_000
+LANGUAGE_BITS = 24  # of a number that holds an n-gram and a language
 # N-grams seen less often than this in the learned documents are left out.
 LEAST_SEEN = 5
 NEAR_TOP = 0.4
@@ -77,15 +80,22 @@ def cells(codes: np.ndarray) -> Iterator[np.ndarray]:
 
 
 class LanguageFilters:
-    """Bloom filters of up to 64 languages, one bit of each cell for each."""
+    """Bloom filters of any number of languages, one bit of each cell for each.
 
-    def __init__(self, languages: list[str], codes: np.ndarray, masks: np.ndarray):
+    ``ks`` holds the number of a language that has the n-gram at the same place in ``codes``.
+    """
+
+    def __init__(self, languages: list[str], codes: np.ndarray, ks: np.ndarray):
         self.languages = languages
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(t).bits)
-        self.cells = np.zeros(CELLS, kind)
-        for at in cells(codes):
-            np.bitwise_or.at(self.cells, at, masks.astype(kind))
-        filled = [np.count_nonzero(self.cells & kind(1 << k)) / CELLS for k in range(len(languages))]
+        kind = next((t for t in (np.uint8, np.uint16, np.uint32) if len(languages) <= np.iinfo(t).bits), np.uint64)
+        self.bits = np.iinfo(kind).bits
+        # A cell has a word in each of these arrays.
+        self.words = [np.zeros(CELLS, kind) for _ in range(0, len(languages), self.bits)]
+        for w, word in enumerate(self.words):
+            own = ks // self.bits == w
+            for at in cells(codes[own]):
+                np.bitwise_or.at(word, at, kind(1) << (ks[own] % self.bits).astype(kind))
+        filled = [np.count_nonzero(self.words[k // self.bits] & kind(1 << k % self.bits)) / CELLS for k in range(len(languages))]
         self.false_rates = np.array(filled) ** HASHES
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -93,12 +103,12 @@ class LanguageFilters:
         total = np.zeros(len(texts))
         held = np.zeros((len(self.languages), len(texts)))
         for codes, owners in ngrams(texts):
-            found = None
-            for at in cells(codes):
-                found = self.cells[at] if found is None else found & self.cells[at]
+            places = list(cells(codes))
             total += np.bincount(owners, minlength=len(texts))
-            for k in range(len(self.languages)):
-                held[k] += np.bincount(owners[found >> found.dtype.type(k) & 1 == 1], minlength=len(texts))
+            for w, word in enumerate(self.words):
+                found = np.bitwise_and.reduce([word[at] for at in places])
+                for k in range(w * self.bits, min((w + 1) * self.bits, len(self.languages))):
+                    held[k] += np.bincount(owners[found >> found.dtype.type(k % self.bits) & 1 == 1], minlength=len(texts))
         rates = self.false_rates[:, None]
         scores = np.maximum(held - rates * total, 0) / np.maximum(1 - rates, 1e-9)
         ranked = np.sort(scores, axis=0)
@@ -113,25 +123,23 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Learn filters from rows with a text and a language.
 
     About ``per_language`` rows of each language are used, chosen by a hash of
-    the text. The 64 most common languages are learned.
+    the text.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
+    sizes = rows.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in sizes)
     if not languages:
         raise ValueError("no row has both a text and a language")
-    share: Column = F.lit(0.0)
-    for r in sizes:
-        share = F.when(F.col("lang") == r["lang"], per_language / r["count"]).otherwise(share)
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    shares = F.from_json(F.lit(json.dumps({r["lang"]: per_language / r["count"] for r in sizes})), "map<string,double>")
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_parts(batch, "text"):
                 language = np.asarray(pc.index_in(part["lang"], pa.array(languages)), dtype=np.int64)
                 for codes, owners in ngrams(part["text"]):
-                    seen, times = np.unique(codes << 6 | language[owners], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen >> 6, seen & 63, times)], names=["code", "k", "n"])
+                    seen, times = np.unique(codes << LANGUAGE_BITS | language[owners], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen >> LANGUAGE_BITS, seen & (1 << LANGUAGE_BITS) - 1, times)], names=["code", "k", "n"])
 
     seen = chosen.mapInArrow(count, "code long, k long, n long").groupBy("code", "k").agg(F.sum("n").alias("n"))
     table = seen.where(F.col("n") >= LEAST_SEEN).toArrow()
@@ -141,9 +149,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     top = np.zeros(len(codes))
     np.maximum.at(top, which, shares)
     frequent = shares >= NEAR_TOP * top[which]
-    masks = np.zeros(len(codes), np.uint64)
-    np.bitwise_or.at(masks, which[frequent], np.uint64(1) << k[frequent].astype(np.uint64))
-    return LanguageFilters(languages, codes, masks)
+    return LanguageFilters(languages, code[frequent], k[frequent])
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:

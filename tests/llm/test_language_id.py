@@ -27,3 +27,12 @@ def test_odd_texts(spark):
     assert [r["lang_pred"] for r in rows[4:6]] == ["en", "de"] and rows[7]["lang_pred"] == "en"
     assert all(r["lang_pred"] in ("de", "en") for r in rows[3:]) and rows[0]["lang"] == "kept"
     assert language_id.identify_languages(docs.limit(0), filters).collect() == []
+
+
+def test_more_than_64_languages(spark):
+    """The languages and their words are made up for this test."""
+    words = {f"l{k:03}": " ".join(chr(97 + k % 26) + chr(97 + k // 26) + c for c in "aeiou") for k in range(150)}
+    filters = language_id.learn_languages(spark.createDataFrame([(t, lang) for lang, t in words.items()] * 5, "text string, lang string"))
+    assert filters.languages == sorted(words)
+    docs = spark.createDataFrame([(lang, t) for lang, t in words.items()], "lang string, text string")
+    assert all(r["lang_pred"] == r["lang"] for r in language_id.identify_languages(docs, filters).collect())
