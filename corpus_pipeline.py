@@ -20,10 +20,9 @@ from lakeshore.tables import read_table
 
 
 def keep_documents_with_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: no text, or text without a letter."""
+    """Drop documents without a letter, and those in none of the languages that the labelled documents have."""
     prepare(spark)
-    found = language_id.identify_languages(docs, language_id.learn_from_documents(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    return language_id.in_a_learned_language(docs, language_id.learn_from_documents(docs))
 
 
 def keep_one_of_similar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

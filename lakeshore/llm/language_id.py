@@ -31,6 +31,10 @@ from lakeshore.tables import read_table
 UNDETERMINED = "und"
 # Labelled documents learned from for each language, about; more add little.
 DOCUMENTS_PER_LANGUAGE = 2_000
+# N-grams that a text is taken to have in its language besides its own, so that a few letters don't decide.
+BENEFIT = 10
+# A text is in none of the languages below this part of the share of n-grams that is usual for its language.
+LEAST_OF_USUAL = 0.5
 LANGUAGE_BITS = 24  # of a number that holds an n-gram and a language
 # N-grams seen less often than this in the learned documents are left out.
 LEAST_SEEN = 5
@@ -98,8 +102,8 @@ class LanguageFilters:
         filled = [np.count_nonzero(self.words[k // self.bits] & kind(1 << k % self.bits)) / CELLS for k in range(len(languages))]
         self.false_rates = np.array(filled) ** HASHES
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The best language of each text, and how far it leads: 0 (not at all) to 1."""
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The best language of each text, how far it leads, and the share of n-grams in its filter: 0 to 1."""
         total = np.zeros(len(texts))
         held = np.zeros((len(self.languages), len(texts)))
         for codes, owners in ngrams(texts):
@@ -116,7 +120,7 @@ class LanguageFilters:
         lead = (ranked[-1] - second) / np.maximum(ranked[-1], 1e-9)
         letter = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False))
         names = np.where(letter, np.array(self.languages, object)[scores.argmax(axis=0)], UNDETERMINED)
-        return names.tolist(), np.where(letter, np.clip(lead, 0, 1), 0.0)
+        return names.tolist(), np.where(letter, np.clip(lead, 0, 1), 0.0), (ranked[-1] + BENEFIT) / (total + BENEFIT)
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageFilters:
@@ -153,13 +157,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``."""
+    """Add ``lang_pred``, ``score`` and ``known_share``, the share of a text's n-grams that the language's filter holds."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def predict(part: pa.RecordBatch) -> list:
         return list(shared.value.predict(part[text]))
 
-    return add_columns(docs, text, "lang_pred string, score double", predict)
+    return add_columns(docs, text, "lang_pred string, score double, known_share double", predict)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -172,6 +176,19 @@ def learn_from_documents(docs: DataFrame) -> LanguageFilters:
     return learn_languages(docs.where(~F.coalesce(is_held_out(F.col("doc_id")), F.lit(False))))
 
 
+def in_a_learned_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """Keep the documents that are in one of the languages of ``filters``, which come from ``learn_from_documents(docs)``.
+
+    What share of n-grams is usual for a language is the median of its held-out
+    documents. A language without any is not judged by it.
+    """
+    held_out = identify_languages(docs.where(is_held_out(F.col("doc_id"))).select("text", "lang"), filters)
+    usual = held_out.where(F.col("lang") == F.col("lang_pred")).groupBy("lang").agg(F.percentile_approx("known_share", 0.5).alias("share")).collect()
+    least = F.from_json(F.lit(json.dumps({r["lang"]: LEAST_OF_USUAL * r["share"] for r in usual})), "map<string,double>")
+    known = F.col("known_share") >= F.coalesce(least[F.col("lang_pred")], F.lit(0.0))
+    return identify_languages(docs, filters).where((F.col("lang_pred") != UNDETERMINED) & known).select(docs.columns)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document."""
     prepare(spark)

@@ -25,3 +25,16 @@ def test_stages_take_effect(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r["doc_id"] for r in packed) == [1, 6, 7]
     assert sum(r["length"] for r in packed) < packing.CAPACITY and len({r["sequence_id"] for r in packed}) == 1
+
+
+def test_only_texts_in_other_languages_are_dropped(spark, data_root):
+    """The added texts are made up for this test."""
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    other = {
+        -1: "これは日本語で書かれた短い文章です。今日は天気がとても良いです。", -2: "Сегодня хорошая погода, и мы пошли гулять в парк.",
+        -3: "Tänään on todella kaunis sää, joten lähdimme ystävien kanssa kävelylle puistoon.", -4: "12 34",
+    }
+    added = spark.createDataFrame(list(other.items()), "doc_id long, text string")
+    rows = docs.unionByName(added.withColumn("doc_id", added["doc_id"].cast(docs.schema["doc_id"].dataType)), allowMissingColumns=True)
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_documents_with_a_language(spark, rows, "").select("doc_id").collect()}
+    assert kept == {r["doc_id"] for r in docs.select("doc_id").collect()}
