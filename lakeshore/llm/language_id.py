@@ -34,7 +34,7 @@ DOCUMENTS_PER_LANGUAGE = 2_000
 # N-grams that a text is taken to have in its language besides its own, so that a few letters don't decide.
 BENEFIT = 10
 # A text is in none of the languages below this part of the share of n-grams that is usual for its language.
-LEAST_OF_USUAL = 0.5
+LEAST_OF_USUAL = 0.4
 LANGUAGE_BITS = 24  # of a number that holds an n-gram and a language
 # N-grams seen less often than this in the learned documents are left out.
 LEAST_SEEN = 5
