@@ -19,10 +19,12 @@ their own.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,61 +41,74 @@ from lakeshore.tables import read_table
 # Pairs whose counts are handed to every task.
 FREQUENT_PAIRS = 1_000_000
 PAIR_BITS = 32
+# Distinct chunks whose tokens a worker remembers before it starts afresh.
+REMEMBERED_CHUNKS = 400_000
+LOW_HALF = (1 << PAIR_BITS) - 1
 NOTHING = pa.scalar("", pa.large_string())
 
 DIGEST = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
-def byte_level_alphabet() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary: printable ones stand for themselves, others follow from 256 on."""
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
+# How the byte-level vocabulary's texts are split before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class TokenizerPair:
-    """Both tokenizers, with the byte length of every token and the bytes themselves."""
+    """Both tokenizers, with the bytes of every token."""
 
-    def __init__(self, byte_level_file: str, piece_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def __init__(self, rank_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.bytes_model = Tokenizer.from_file(byte_level_file)
-        self.bytes_model.encode_special_tokens = True
+        with open(rank_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.byte_model = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.piece_model = SentencePieceProcessor(model_file=piece_file)
         self.space = self.piece_model.piece_to_id("▁")
-        alphabet = byte_level_alphabet()
-        vocabulary = self.bytes_model.get_vocab(with_added_tokens=True)
-        spelled = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            spelled[number] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
+        self.forget()
         pieces = [self._piece_bytes(k) for k in range(self.piece_model.get_piece_size())]
-        self.spelled = (pa.array(spelled, pa.large_binary()), pa.array(pieces, pa.large_binary()))
+        self.spelled = (pa.array(sorted(ranks, key=ranks.__getitem__), pa.large_binary()), pa.array(pieces, pa.large_binary()))
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self.piece_model.id_to_piece(number)
         return bytes([int(piece[3:5], 16)]) if self.piece_model.is_byte(number) else piece.replace("▁", " ").encode()
 
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.starts = [np.zeros(0, np.int64)] * 2, [np.zeros(1, np.int64)] * 2
+
     def encode(self, chunks: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For both tokenizers, all token ids and where each chunk's ids start."""
-        ours = [e.ids for e in self.bytes_model.encode_batch_fast(chunks, add_special_tokens=False)]
-        # the piece model puts a space in front of its input; a lone space would vanish
-        theirs = self.piece_model.encode([c[1:] for c in chunks], num_threads=1)
-        theirs = [ids or [self.space] for ids in theirs]
-        return [
-            (np.fromiter((t for ids in side for t in ids), np.int64), np.concatenate([[0], np.cumsum([len(i) for i in side])]).astype(np.int64))
-            for side in (ours, theirs)
-        ]
+        if len(self.known) > REMEMBERED_CHUNKS:
+            self.forget()
+        new = [c for c in chunks if c not in self.known]
+        if new:
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            # the piece model puts a space in front of its input; a lone space would vanish
+            pieces = [ids or [self.space] for ids in self.piece_model.encode([c[1:] for c in new], num_threads=1)]
+            for side, ids in enumerate(([self.byte_model.encode_ordinary(c) for c in new], pieces)):
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+                flat = np.fromiter(chain.from_iterable(ids), np.int64, int(sizes.sum()))
+                self.starts[side] = np.concatenate([self.starts[side], self.starts[side][-1] + np.cumsum(sizes)])
+                self.ids[side] = np.concatenate([self.ids[side], flat])
+        at = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+        out = []
+        for ids, starts in zip(self.ids, self.starts):
+            low, high = starts[at], starts[at + 1]
+            out.append((ids[ranges(low, high)], np.concatenate([[0], np.cumsum(high - low)])))
+        return out
 
 
 @lru_cache(maxsize=1)
-def tokenizer_pair(byte_level_file: str, piece_file: str) -> TokenizerPair:
+def tokenizer_pair(rank_file: str, piece_file: str) -> TokenizerPair:
     """One pair for each Python worker."""
-    return TokenizerPair(byte_level_file, piece_file)
+    return TokenizerPair(rank_file, piece_file)
 
 
 def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places of spaces that follow a visible character and are followed by one later in the text."""
+    if not len(data):
+        return np.zeros(0, np.int64)
     at = np.flatnonzero(data[1:] == 32) + 1
     before = data[at - 1]
     two, three = data[np.maximum(at - 2, 0)], data[np.maximum(at - 3, 0)]
@@ -108,7 +123,7 @@ def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return at[at < last[text]]
 
 
-def group_ends(starts: np.ndarray, ends: np.ndarray, other_starts: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
+def group_ends(ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
     """For each token of both sides, one after the other, the place where its group ends."""
     first = np.searchsorted(other_ends, ends, "left")  # the last token of the other side that this one overlaps
     second = np.searchsorted(ends, other_ends, "left")
@@ -123,6 +138,12 @@ def group_ends(starts: np.ndarray, ends: np.ndarray, other_starts: np.ndarray, o
         pointer = farther
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted values, each once; faster here than NumPy's own way."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) != 0]
+
+
 def joined(parts: pa.Array, starts: np.ndarray, separator: str = "") -> pa.Array:
     """One value for each run of neighbouring parts, with a separator between them."""
     if separator:
@@ -142,7 +163,7 @@ class AlignedChunks:
         filled = pc.greater(pc.binary_length(texts), 0)
         spaced = pc.if_else(filled, pc.binary_join_element_wise(" ", texts, ""), "")
         data, bounds = raw_bytes(spaced)
-        cuts = np.union1d(safe_cuts(data, bounds) if len(data) else np.zeros(0, np.int64), bounds)
+        cuts = distinct(np.concatenate([safe_cuts(data, bounds), bounds]))
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
         encoded = chunks.dictionary_encode()
         self.used = np.asarray(encoded.indices, dtype=np.int64)
@@ -163,24 +184,23 @@ class AlignedChunks:
 
     def _align(self, a: np.ndarray, b: np.ndarray, spelled: tuple) -> None:
         ends = [np.cumsum(np.asarray(pc.binary_length(s), dtype=np.int64)[ids]) for ids, s in zip((a, b), spelled)]
-        starts = [np.concatenate([[0], e[:-1]]) if len(e) else e for e in ends]
-        label = group_ends(starts[0], ends[0], starts[1], ends[1])
-        group = np.unique(label, return_inverse=True)[1].ravel() if len(label) else np.zeros(0, np.int64)
-        of_a, of_b = group[: len(a)], group[len(a) :]
-        groups = int(group.max(initial=-1)) + 1
+        label = group_ends(*ends)
+        # each side's labels ascend and name the same groups
+        of_a, of_b = (np.cumsum(np.diff(x, prepend=-1) != 0) - 1 for x in (label[: len(a)], label[len(a) :]))
+        groups = int(of_a.max(initial=-1)) + 1
         in_a, in_b = np.bincount(of_a, minlength=groups), np.bincount(of_b, minlength=groups)
         chunk = np.repeat(np.arange(self.count), self.sizes[0])[np.searchsorted(of_a, np.arange(groups))] if groups else np.zeros(0, np.int64)
         self.groups = np.bincount(chunk, minlength=self.count)
         self.links = np.bincount(chunk, weights=in_a * in_b, minlength=self.count).astype(np.int64)
         self.spelling = self._spelling(a, b, in_a, in_b)
         # equal ids of a group are counted together, so a long run of one token stays small
-        kinds = [np.unique(np.stack([g, ids]), axis=1, return_counts=True) for g, ids in ((of_a, a), (of_b, b))]
-        (one, times), (two, other_times) = kinds
-        low, high = np.searchsorted(two[0], one[0], "left"), np.searchsorted(two[0], one[0], "right")
-        first, second = np.repeat(np.arange(one.shape[1]), high - low), ranges(low, high)
-        self.pairs = one[1][first] << PAIR_BITS | two[1][second]
+        (one, times), (two, other_times) = (np.unique(g << PAIR_BITS | ids, return_counts=True) for g, ids in ((of_a, a), (of_b, b)))
+        starts = np.searchsorted(two >> PAIR_BITS, np.arange(groups + 1))
+        low, high = starts[one >> PAIR_BITS], starts[(one >> PAIR_BITS) + 1]
+        first, second = np.repeat(np.arange(len(one)), high - low), ranges(low, high)
+        self.pairs = (one[first] & LOW_HALF) << PAIR_BITS | two[second] & LOW_HALF
         self.times = times[first] * other_times[second]
-        self.pair_chunk = chunk[one[0][first]]
+        self.pair_chunk = chunk[one[first] >> PAIR_BITS]
         self.pair_starts = np.searchsorted(self.pair_chunk, np.arange(self.count + 1))
 
     def _spelling(self, a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> pa.Array:
@@ -205,19 +225,19 @@ def count_pairs(docs: DataFrame, files: tuple[str, str], text: str = "text") ->
             for part in small_parts(batch, text):
                 chunks = AlignedChunks(part[text], tokenizer_pair(*files))
                 used, owner = chunks.texts()
-                held = np.unique(owner * max(chunks.count, 1) + used)
+                held = distinct(owner * max(chunks.count, 1) + used)
                 owner, used = np.divmod(held, max(chunks.count, 1))
                 low, high = chunks.pair_starts[used], chunks.pair_starts[used + 1]
-                distinct, number = np.unique(chunks.pairs, return_inverse=True)
-                linked = np.unique(np.repeat(owner, high - low) * max(len(distinct), 1) + number.ravel()[ranges(low, high)])
-                found = np.bincount(linked % max(len(distinct), 1), minlength=len(distinct))
-                yield pa.RecordBatch.from_arrays([pa.array(distinct[found > 0]), pa.array(found[found > 0])], names=["pair", "documents"])
+                pairs, number = np.unique(chunks.pairs, return_inverse=True)
+                linked = distinct(np.repeat(owner, high - low) * max(len(pairs), 1) + number.ravel()[ranges(low, high)])
+                found = np.bincount(linked % max(len(pairs), 1), minlength=len(pairs))
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[found > 0]), pa.array(found[found > 0])], names=["pair", "documents"])
 
     counted = docs.select(text).mapInArrow(count, "pair long, documents long")
     return counted.groupBy("pair").agg(F.sum("documents").alias("documents"))
 
 
-def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text: str = "text", frequent: int = FREQUENT_PAIRS) -> DataFrame:
+def align_tokens(docs: DataFrame, rank_file: str, piece_file: str, text: str = "text", frequent: int = FREQUENT_PAIRS) -> DataFrame:
     """Add how the tokens of a byte-level tokenizer (A) and a piece tokenizer (B) line up in each text.
 
     New columns: ``n_a`` and ``n_b``, tokens; ``n_groups``, the parts between
@@ -226,7 +246,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text: s
     as many documents as any pair of its A id; ``count_sum``, the documents of
     each link's pair, added up. Columns of ``docs`` with these names are replaced.
     """
-    spark, files = docs.sparkSession, (byte_level_file, piece_file)
+    spark, files = docs.sparkSession, (rank_file, piece_file)
     counts = stored(count_pairs(docs, files, text), "token-pairs")
     a_id = F.shiftright("pair", PAIR_BITS)
     most = counts.groupBy(a_id.alias("a")).agg(F.max("documents").alias("most"))
@@ -295,5 +315,5 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     tokenizers = os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    aligned = align_tokens(docs, os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model"))
+    aligned = align_tokens(docs, os.path.join(tokenizers, "byte_bpe_50k.tiktoken"), os.path.join(tokenizers, "piece_bpe_32k.model"))
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

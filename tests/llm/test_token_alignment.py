@@ -3,18 +3,23 @@ import os
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from lakeshore.llm import token_alignment
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-FILES = (os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model"))
+FILES = (os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), os.path.join(FOLDER, "piece_bpe_32k.model"))
+
+# the same vocabulary for another library, applied to whole texts
+WHOLE = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+WHOLE.encode_special_tokens = True
 
 
 def plain_tokens(text, tokenizers):
     """Ids and byte ends of both sides for a whole text, or nothing if they don't spell it."""
     if not text:
         return [], []
-    ours = tokenizers.bytes_model.encode(" " + text, add_special_tokens=False).ids
+    ours = WHOLE.encode(" " + text, add_special_tokens=False).ids
     theirs = tokenizers.piece_model.encode(text)
     sides = []
     for ids, spelled in zip((ours, theirs), tokenizers.spelled):
