@@ -18,8 +18,10 @@ from lakeshore import session
 from lakeshore.functions.arrays import element
 from lakeshore.functions.text import has_token, normalized_hash, split_token
 from lakeshore.functions.time import millis_to_seconds_ts, millis_to_ts
+from lakeshore.operators.aggregates import latest_per_key
 from lakeshore.operators.incremental import days_after, hashed_lookup, target_max
 from lakeshore.operators.joins import lookup_join
+from lakeshore.sinks.days import DayTable
 from lakeshore.sinks.files import parquet_append, parquet_overwrite
 from lakeshore.sources.files import parquet_if_exists
 from lakeshore.tables import read_table
@@ -294,6 +296,54 @@ def regions_full_refresh(spark: SparkSession, tables: str, lake_path: str | None
     return full_refresh(read_table(spark, tables, "place_regions"), path)
 
 
+# --------------------------------------------------------------------------
+# Corrections
+
+EVENT_SCHEMA = (
+    "id string, time timestamp, place string, magnitude double, felt bigint, tsunami bigint, url string, "
+    "longitude double, latitude double, depth double, updated timestamp"
+)
+
+
+def event_warehouse(spark: SparkSession, path: str) -> DayTable:
+    """Events as published, one row each, in partitions of the UTC day they happened on."""
+    return DayTable(spark, path, "load_date", EVENT_SCHEMA)
+
+
+def event_copies(pages: DataFrame) -> DataFrame:
+    """Every copy of every event in warehouse columns, with ``fetched_at`` and ``page`` to choose by."""
+    time = millis_to_ts(_prop("time"))
+    return features(pages).select(
+        F.col("f.id").alias("id"), time.alias("time"), _prop("place").alias("place"), _prop("mag").alias("magnitude"),
+        _prop("felt").alias("felt"), _prop("tsunami").alias("tsunami"), _prop("url").alias("url"),
+        _coordinate(0).alias("longitude"), _coordinate(1).alias("latitude"), _coordinate(2).alias("depth"),
+        millis_to_ts(_prop("updated")).alias("updated"), F.to_date(time).alias("load_date"), "fetched_at", "page",
+    )
+
+
+def merge_revisions(warehouse: DayTable, pages: DataFrame) -> DataFrame:
+    """Replace warehouse events whose newest copy has another magnitude, place or time.
+
+    The newest copy is the one updated last (then fetched last, then on the higher page).
+    An event whose day was corrected moves to that day's partition. Only the days
+    that revised events leave or enter are written again, all in one step. Returns
+    the revised events with their old and new magnitude.
+    """
+    columns = [f.name for f in warehouse.read().schema]
+    newest = latest_per_key(event_copies(pages), ["id"], ["updated", "fetched_at", "page"]).select(columns)
+    held = warehouse.read().select("id", F.struct("magnitude", "place", "time").alias("old"), F.col("load_date").alias("old_date"))
+    joined = newest.join(held, "id").where(~F.struct("magnitude", "place", "time").eqNullSafe(F.col("old")))
+    revised = session.materialize(joined)
+    days = {r[0] for r in revised.select(F.explode(F.array("old_date", "load_date"))).distinct().collect()}
+    if days:
+        others = warehouse.read(days).join(revised.select("id"), "id", "left_anti")
+        warehouse.replace(others.select(columns).unionByName(revised.select(columns)), days)
+    return revised.select(
+        "id", F.col("old.magnitude").alias("old_magnitude"), "magnitude", "place",
+        millis_to_seconds_ts(F.unix_millis("time")).alias("ts"), "updated",
+    )
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 

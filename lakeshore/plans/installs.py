@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from lakeshore import session
 from lakeshore.functions.text import normalize_key
 from lakeshore.functions.time import event_date
-from lakeshore.operators.aggregates import rows_at_group_min
-from lakeshore.operators.incremental import newer_than, stored_profile, target_max
-from lakeshore.sinks.files import CSV_TEXT, parquet_append_partitions
-from lakeshore.sources.files import csv_scan, parquet_if_exists
+from lakeshore.operators.aggregates import global_max, rows_at_group_min
+from lakeshore.operators.incremental import newer_than, stored_profile
+from lakeshore.sinks.days import DayTable
+from lakeshore.sinks.files import CSV_TEXT
+from lakeshore.sources.files import csv_scan
 from lakeshore.tables import APP_INSTALLS_SCHEMA, read_table
 
 # Jobs that take (spark, folder of input tables); see lakeshore.cli.
@@ -42,6 +43,11 @@ def with_event_date(installs: DataFrame) -> DataFrame:
     return installs.select("user_id", "os", "ts", event_date("ts").alias("event_date"))
 
 
+def install_lake(spark: SparkSession, path: str) -> DayTable:
+    """The lake copy of the installs, in partitions of ``event_date``."""
+    return DayTable(spark, path, "event_date", APP_INSTALLS_SCHEMA)
+
+
 def load_increment(spark: SparkSession, source: DataFrame, target_path: str) -> DataFrame:
     """Append to the lake the source rows newer than the lake's latest ``ts``.
 
@@ -50,13 +56,13 @@ def load_increment(spark: SparkSession, source: DataFrame, target_path: str) ->
     included; nothing is newer than a target whose times are all NULL.
     Returns the appended rows, computed once before the write.
     """
-    target = parquet_if_exists(spark, target_path)
-    bound = target_max(target, "ts", partition_col="event_date")
-    newer = newer_than(source, "ts", bound)
-    if bound is None and target is not None and not target.isEmpty():
-        newer = source.where(F.lit(False))
+    table = install_lake(spark, target_path)
+    days = table.days()
+    dated = [day for day in days if day is not None]
+    bound = global_max(table.read([max(dated)]), "ts") if dated else None
+    newer = source.where(F.lit(False)) if days and not dated else newer_than(source, "ts", bound)
     increment = session.materialize(with_event_date(newer))
-    parquet_append_partitions(increment, target_path, ["event_date"])
+    table.append(increment)
     return increment
 
 
