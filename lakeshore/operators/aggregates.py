@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.numeric import hash_bucket
@@ -107,3 +107,29 @@ def salted_aggregate(
     if sum_type:
         total = total.cast(sum_type)
     return partial.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias(count_name), total.alias(sum_name))
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int], width: int) -> DataFrame:
+    """For each key group, the smallest ``value`` that at least so many percent of its values don't exceed.
+
+    ``percents`` maps result columns to percentages; NULL values don't count. Equal values
+    are counted together before the shuffle. Counts by stretches of ``width`` then
+    tell in which stretch each result lies, and only the values there are sorted,
+    so a group of any size needs little memory.
+    """
+    keys = list(keys)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.floor(F.col(value) / width).alias("_part"), value).agg(F.count("*").alias("_n"))
+    parts = counts.groupBy(*keys, "_part").agg(F.sum("_n").alias("_n"))
+    group = Window.partitionBy(*keys)
+    placed = parts.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_part").alias("_within"), "_n",
+                          F.sum("_n").over(group.orderBy("_part")).alias("_upto"), F.sum("_n").over(group).alias("_total"))
+    ranks = F.array(*[F.struct(F.lit(name).alias("name"), F.call_function("div", F.col("_total") * p + 99, F.lit(100)).alias("rank"))
+                      for name, p in percents.items()])
+    wanted = placed.withColumnRenamed("_n", "_here").withColumn("_want", F.explode(ranks))
+    wanted = wanted.where("_upto - _here < _want.rank AND _want.rank <= _upto")
+    same = F.col("_part") == F.col("_within")
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"_{key}"))
+    running = F.sum("_n").over(Window.partitionBy(*keys, "_want.name").orderBy(value))
+    reached = counts.join(wanted, same).withColumn("_enough", F.col("_upto") - F.col("_here") + running >= F.col("_want.rank")).where("_enough")
+    return reached.groupBy(*keys).agg(*[F.min(F.when(F.col("_want.name") == name, F.col(value))).alias(name) for name in percents])
