@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.batches import add_columns, raw_bytes, small_parts
+from lakeshore.llm.batches import add_columns, raw_bytes, small_parts, stored
 from lakeshore.session import prepare
 from lakeshore.tables import read_table
 
@@ -36,8 +36,9 @@ BENEFIT = 10
 # A text is in none of the languages below this part of the share of n-grams that is usual for its language.
 LEAST_OF_USUAL = 0.4
 LANGUAGE_BITS = 24  # of a number that holds an n-gram and a language
-# N-grams seen less often than this in the learned documents are left out.
+# N-grams seen less often than this in the learned documents are left out; a small language keeps rarer ones.
 LEAST_SEEN = 5
+NGRAMS_PER_LEAST = 250_000  # learned n-grams of a language for which it counts one more
 NEAR_TOP = 0.4
 SIZES = (2, 3, 4)
 CELLS = 1 << 21
@@ -104,6 +105,8 @@ class LanguageFilters:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The best language of each text, how far it leads, and the share of n-grams in its filter: 0 to 1."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         total = np.zeros(len(texts))
         held = np.zeros((len(self.languages), len(texts)))
         for codes, owners in ngrams(texts):
@@ -126,16 +129,17 @@ class LanguageFilters:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageFilters:
     """Learn filters from rows with a text and a language.
 
-    About ``per_language`` rows of each language are used, chosen by a hash of
-    the text.
+    About ``per_language`` different texts of each language are used, chosen by a
+    hash. Repeated rows count once. Without any such row no language is learned, and
+    every text is ``und``.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = rows.groupBy("lang").count().collect()
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna().withColumn("key", F.xxhash64("text"))
+    sizes = rows.select("lang", "key").distinct().groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in sizes)
     if not languages:
-        raise ValueError("no row has both a text and a language")
+        return LanguageFilters([], np.zeros(0, np.int64), np.zeros(0, np.int64))
     shares = F.from_json(F.lit(json.dumps({r["lang"]: per_language / r["count"] for r in sizes})), "map<string,double>")
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
+    chosen = rows.where(F.pmod("key", F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20)).dropDuplicates(["lang", "key"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,8 +149,9 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     seen, times = np.unique(codes << LANGUAGE_BITS | language[owners], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen >> LANGUAGE_BITS, seen & (1 << LANGUAGE_BITS) - 1, times)], names=["code", "k", "n"])
 
-    seen = chosen.mapInArrow(count, "code long, k long, n long").groupBy("code", "k").agg(F.sum("n").alias("n"))
-    table = seen.where(F.col("n") >= LEAST_SEEN).toArrow()
+    seen = stored(chosen.mapInArrow(count, "code long, k long, n long").groupBy("code", "k").agg(F.sum("n").alias("n")), "language-ngrams")
+    least = F.least(F.lit(LEAST_SEEN), 1 + F.floor(F.sum("n") / NGRAMS_PER_LEAST)).alias("least")
+    table = seen.join(F.broadcast(seen.groupBy("k").agg(least)), "k").where("n >= least").toArrow()
     code, k, n = (np.asarray(table[c].combine_chunks() if table.num_rows else [], dtype=np.int64) for c in ("code", "k", "n"))
     shares = n / np.bincount(k, weights=n, minlength=len(languages))[k]
     codes, which = np.unique(code, return_inverse=True)
@@ -180,8 +185,11 @@ def in_a_learned_language(docs: DataFrame, filters: LanguageFilters) -> DataFram
     """Keep the documents that are in one of the languages of ``filters``, which come from ``learn_from_documents(docs)``.
 
     What share of n-grams is usual for a language is the median of its held-out
-    documents. A language without any is not judged by it.
+    documents. A language without any is not judged by it. If no language was
+    learned, all documents with a letter are kept.
     """
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     held_out = identify_languages(docs.where(is_held_out(F.col("doc_id"))).select("text", "lang"), filters)
     usual = held_out.where(F.col("lang") == F.col("lang_pred")).groupBy("lang").agg(F.percentile_approx("known_share", 0.5).alias("share")).collect()
     least = F.from_json(F.lit(json.dumps({r["lang"]: LEAST_OF_USUAL * r["share"] for r in usual})), "map<string,double>")

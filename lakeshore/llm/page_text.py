@@ -23,7 +23,7 @@ from lakeshore.llm.batches import add_columns
 from lakeshore.session import prepare
 from lakeshore.tables import read_table
 
-UNSEEN = {"script", "style", "template", "noscript", "svg", "math", "iframe", "object", "head", "title", "select", "textarea", "button"}
+UNSEEN = {"script", "style", "template", "noscript", "svg", "iframe", "object", "head", "title", "select", "textarea", "button"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "dd", "details", "dialog", "div", "dl", "dt", "fieldset", "figcaption", "figure",
@@ -37,9 +37,15 @@ SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 PARTS = {"p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6"}
 SURROUNDINGS = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"}
 CONTENT = {"article", "main"}
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|footer|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notice|pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])"
+# An element is boilerplate if one of its names is made of these words, at least one from the first list.
+BOILERPLATE_WORDS = set(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo promoted related replies share sharing sidebar social sponsored subscribe toolbar widget".split()
+)
+PLACE_WORDS = set(
+    "area article articles bar blog block body bottom box button buttons container content desktop entry fixed form global header icons inner item "
+    "items left link links list main mobile outer page panel post posts primary right secondary section signup site slot sticky stories story text "
+    "title top unit widgets wrap wrapper".split()
 )
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story)(?:$|[\s_-])")
 # Names such as "has-sidebar" tell what a page has elsewhere, not what the element is.
@@ -52,6 +58,15 @@ CERTAIN, LIKELY, NEXT, SAME_ELEMENT = 40, 12, 1, 4
 UNMARKED = 2 * NEXT + 1
 
 
+def names_boilerplate(names: str) -> bool:
+    """Whether one of an element's names stands for boilerplate as a whole: "related-posts" does, "related-work" doesn't."""
+    for name in names.split():
+        words = {w for w in re.split("[_-]+", name) if w and not w.isdigit()}
+        if words & BOILERPLATE_WORDS and words <= BOILERPLATE_WORDS | PLACE_WORDS:
+            return True
+    return False
+
+
 class PageBlocks(HTMLParser):
     """Reads a page into blocks, (text, text in links, innermost element, element for its neighbours), and elements."""
 
@@ -62,6 +77,7 @@ class PageBlocks(HTMLParser):
         self.elements: list[tuple[int, str, str, str]] = [(0, "", "", "")]  # parent, tag, names, what the names say
         self.parts: list[str] = []
         self.linked = 0
+        self.within = {"a": 0, "p": 0}  # open elements of these kinds
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -75,25 +91,33 @@ class PageBlocks(HTMLParser):
             self.parts.append(" ")
         if tag in BLOCKS:
             self.end_block()
-            if any(o[0] == "p" for o in self.open[-8:]):
+            if self.within["p"]:
                 self.leave("p")
         if tag in VOID:
             return
         if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         unseen = tag in UNSEEN or any(k == "hidden" for k, _ in attrs) or bool(self.open and self.open[-1][1])
         says = ""
         if names and tag not in ("html", "body"):
             own = LAYOUT_NAMES.sub(" ", names)
-            says = "boilerplate" if BOILERPLATE_NAMES.search(own) else "content" if CONTENT_NAMES.search(own) else ""
+            says = "boilerplate" if names_boilerplate(own) else "content" if CONTENT_NAMES.search(own) else ""
         self.elements.append((self.open[-1][2] if self.open else 0, tag, names, says))
         self.open.append((tag, unseen, len(self.elements) - 1))
+        if tag in self.within:
+            self.within[tag] += 1
+
+    def close_from(self, k: int) -> None:
+        for tag, _, _ in self.open[k:]:
+            if tag in self.within:
+                self.within[tag] -= 1
+        del self.open[k:]
 
     def leave(self, tag: str) -> None:
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
-                del self.open[k:]
+                self.close_from(k)
                 return
             if tag not in BLOCKS and self.open[k][0] in BLOCKS:
                 return
@@ -109,7 +133,7 @@ class PageBlocks(HTMLParser):
         if self.open and self.open[-1][1]:
             return
         self.parts.append(data)
-        if any(o[0] == "a" for o in self.open[-4:]):
+        if self.within["a"]:
             self.linked += len(data)
 
 
@@ -172,34 +196,44 @@ def costs(block: tuple[str, int, str, int]) -> tuple[int, int]:
 
 
 def content_side(drop: list[int], keep: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
-    """Which nodes stay with the content in a minimum cut; ``edges`` are (node, node, cost)."""
-    source, sink = len(drop), len(drop) + 1
-    flows: list[dict[int, int]] = [{} for _ in range(sink + 1)]
-    for k, (d, b) in enumerate(zip(drop, keep)):
-        through = min(d, b)  # flows straight from end to end
-        flows[source][k], flows[k][source] = d - through, 0
-        flows[k][sink], flows[sink][k] = b - through, 0
+    """Which nodes stay with the content in a minimum cut; ``edges`` are (node, node, cost).
+
+    Each node sends what it can along shortest paths. What a node reaches when it
+    can send no more has no way to the other side, and later flows can't open one, so
+    those nodes are never searched again. They are the content.
+    """
+    flows: list[dict[int, int]] = [{} for _ in drop]
     for a, b, cost in edges:
         flows[a][b] = flows[a].get(b, 0) + cost
         flows[b][a] = flows[b].get(a, 0) + cost
-    while True:
-        came, queue = {source: source}, deque([source])
-        while queue and sink not in came:
-            at = queue.popleft()
-            for to, room in flows[at].items():
-                if room > 0 and to not in came:
-                    came[to] = at
-                    queue.append(to)
-        if sink not in came:
-            return [k in came for k in range(len(drop))]
-        path, at = [], sink
-        while at != source:
-            path.append((came[at], at))
-            at = came[at]
-        most = min(flows[a][b] for a, b in path)
-        for a, b in path:
-            flows[a][b] -= most
-            flows[b][a] += most
+    supply, room = [max(d - b, 0) for d, b in zip(drop, keep)], [max(b - d, 0) for d, b in zip(drop, keep)]
+    content = [False] * len(drop)
+    for start in range(len(drop)):
+        while supply[start] and not content[start]:
+            came, queue, end = {start: start}, deque([start]), None
+            while queue and end is None:
+                at = queue.popleft()
+                if room[at]:
+                    end = at
+                for to, left in flows[at].items():
+                    if left > 0 and to not in came and not content[to]:
+                        came[to] = at
+                        queue.append(to)
+            if end is None:
+                for k in came:
+                    content[k] = True
+                break
+            path, at = [], end
+            while at != start:
+                path.append((came[at], at))
+                at = came[at]
+            sent = min([supply[start], room[end], *[flows[a][b] for a, b in path]])
+            supply[start] -= sent
+            room[end] -= sent
+            for a, b in path:
+                flows[a][b] -= sent
+                flows[b][a] += sent
+    return content
 
 
 def main_text(html: str | None) -> str:

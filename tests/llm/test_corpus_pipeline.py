@@ -38,3 +38,15 @@ def test_only_texts_in_other_languages_are_dropped(spark, data_root):
     rows = docs.unionByName(added.withColumn("doc_id", added["doc_id"].cast(docs.schema["doc_id"].dataType)), allowMissingColumns=True)
     kept = {r["doc_id"] for r in corpus_pipeline.keep_documents_with_a_language(spark, rows, "").select("doc_id").collect()}
     assert kept == {r["doc_id"] for r in docs.select("doc_id").collect()}
+
+
+def test_empty_unlabelled_and_wider_tables(spark, tmp_path):
+    """The texts are made up for this test."""
+    schema = "doc_id long, text string, lang string, source string, n_chars long, score double, hits string, kept_id int"
+    rows = [(1, "some words of text", None, "s", 18, 42.0, "own", 7), (2, "12 34", None, "s", 5, 1.0, None, None)]
+    spark.createDataFrame([(1, "a question")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
+        docs = stage(spark, docs, str(tmp_path))
+        assert [tuple(r) for r in docs.collect()] == rows[:1]

@@ -36,3 +36,21 @@ def test_more_than_64_languages(spark):
     assert filters.languages == sorted(words)
     docs = spark.createDataFrame([(lang, t) for lang, t in words.items()], "lang string, text string")
     assert all(r["lang_pred"] == r["lang"] for r in language_id.identify_languages(docs, filters).collect())
+
+
+def test_small_languages_and_repeated_rows(spark):
+    """The languages' words are made up for this test."""
+    large = [(f"the cat and dog number{chr(97 + k % 26)} went to the old house on the hill again and again", "en") for k in range(200)]
+    rare = [("yksi koira juoksi talon taakse", "fi"), ("koira nukkuu talossa koko yön", "fi")]
+    repeated = [("der alte Mann geht mit dem Hund über die Straße", "de")] * 6000
+    filters = language_id.learn_languages(spark.createDataFrame(large + rare + repeated, "text string, lang string"))
+    docs = spark.createDataFrame([("fi", "koira juoksi taakse"), ("de", "der Hund und der Mann"), ("en", "the old dog")], "lang string, text string")
+    assert all(r["lang_pred"] == r["lang"] for r in language_id.identify_languages(docs, filters).collect())
+
+
+def test_nothing_to_learn_from(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for name, rows in (("none", docs), ("empty", docs.limit(0))):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        found = language_id.document_languages(spark, f"{tmp_path}/{name}").collect()
+        assert [(r["lang_pred"], r["score"]) for r in found] == [("und", 0.0)] * rows.count()

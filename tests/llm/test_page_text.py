@@ -1,6 +1,7 @@
 import itertools
 import random
 import re
+import time
 
 from lakeshore.llm import page_text
 
@@ -66,3 +67,23 @@ def test_every_page_gives_its_article(spark, tables):
         article = re.search("<article>(.*)</article>", pages[r["page_id"]], re.S)[1]
         letters = re.sub(r"<[^>]*>|&\w+;|[\s&<>\"']", "", article)
         assert re.sub(r"[\s&<>\"']", "", r["text"]) == letters or "&#" in article
+
+
+def test_links_count_at_any_depth():
+    text = "Words of the article that go on for quite some while here."
+    menu = "<div>" + "".join(f"<div><a href={k}>{'<b><i><u><em><span>'}Go to page {k} of the site{'</span></em></u></i></b>'}</a></div>" for k in range(9)) + "</div>"
+    assert page_text.main_text(f"{menu}<div><p>{text}</p><p>{text}</p></div>") == f"{text}\n\n{text}"
+
+
+def test_only_whole_names_mark_boilerplate():
+    names = ['class="related-work"', 'class="ad-hoc-analysis"', 'id="banner-history"', 'class="social-history x"']
+    body = "".join(f"<div {n}><p>Part {k}</p></div>" for k, n in enumerate(names))
+    gone = "".join(f'<div class="{n}">gone</div>' for n in ("related-posts", "ad-slot-2", "cookie_notice", "post-comments", "x sidebar-left", "share"))
+    assert page_text.main_text(f"<article>{body}{gone}<p>Let <math><mi>x</mi></math> be</p></article>") == "Part 0\n\nPart 1\n\nPart 2\n\nPart 3\n\nLet x be"
+
+
+def test_time_grows_with_the_page():
+    page = "".join(f"<div><p>Text number {k} without a link</p></div><div><a href=x>Link {k}</a></div>" for k in range(30_000))
+    begin = time.process_time()
+    assert page_text.main_text(page).count("\n\n") >= 29_999
+    assert time.process_time() - begin < 60  # minutes if every path were searched from the start
