@@ -7,7 +7,9 @@ probabilities ``U``. A traversal multiplies the weights from left to right; the
 last token of a text is its end.
 
 U gives each known word its count less ``DISCOUNT``, as a share of all tokens,
-and the rest to one class of unknown words. Every state's arcs add up to 1.
+and the rest to unknown words. These are taken to be as many as the known ones and
+equally likely, so each gets ``DISCOUNT`` of one token's share, and every state's arcs
+add up to 1.
 
 Neither the automaton nor a text's path has to fit in one place. Words are dealt
 out by hash; the task that holds a word holds the arcs that lead to it and the
@@ -156,7 +158,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     walked = token_blocks(rows, shards).groupBy("shard").applyInArrow(walk_shard(learned, shards), "part int, texts binary, sums binary, words long")
     sums = stored(walked.groupBy("part").applyInArrow(add_up, f"key long, {', '.join(f'{s} double' for s in SUMS)}, words long"), "scores")
     words = sums.agg(F.sum("words")).first()[0] or 0
-    unknown = float(np.log10(BACKOFF * DISCOUNT * words / learned)) if learned else float(np.log10(BACKOFF))
+    unknown = float(np.log10(BACKOFF * DISCOUNT / learned)) if learned else float(np.log10(BACKOFF))
     scored = sums.where("key is not null").select(
         "key", F.col("tokens").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"), F.lit(learned).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("tokens") * float(np.log10(learned + words + 1))).alias("base_score"),

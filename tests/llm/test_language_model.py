@@ -24,7 +24,7 @@ def plain_scores(docs, held_out):
     for doc, text in docs:
         state, score, base = None, 0.0, 0.0
         for w in tokens(text):
-            unigram = (one[w] - lm.DISCOUNT) / n if one[w] else lm.DISCOUNT * v / n
+            unigram = (one[w] - lm.DISCOUNT) / n if one[w] else lm.DISCOUNT / n
             failure = lm.BACKOFF / (one[state] + lm.BACKOFF)
             score += log10(two[state, w] / (one[state] + lm.BACKOFF) + failure * unigram)
             base += log10((one[w] + 1) / (n + v + 1))
@@ -56,3 +56,15 @@ def test_odd_texts(spark):
     assert set(got) == set(expected)
     assert [(got[d], expected[d]) for d in expected if not same(got[d], expected[d])] == []
     assert lm.score_texts(rows.limit(0), F.lit(True)).collect() == []
+
+
+def test_made_up_words_are_less_likely_than_real_text(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    made_up = " ".join(f"zq{chr(97 + k % 26)}xv{chr(97 + k // 26)}" for k in range(200))  # made up for the test
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    rows = docs.unionByName(spark.createDataFrame([(-1, made_up)], docs.schema))
+    scored = lm.score_texts(rows, ~held_out & (F.col("doc_id") >= 0)).where(~F.col("learn"))
+    per_token = {r["doc_id"]: r["score"] / r["n_tokens"] for r in scored.collect()}
+    gibberish = per_token.pop(-1)
+    assert sum(gibberish < x for x in per_token.values()) > 0.95 * len(per_token)
+    assert gibberish < sum(per_token.values()) / len(per_token) - 1
