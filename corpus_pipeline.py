@@ -9,6 +9,7 @@ repeats at most one stage's work.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,22 @@ from lakeshore.session import prepare
 from lakeshore.tables import read_table
 
 
+COLUMNS = {"doc_id", "text", "lang", "source", "n_chars"}
+
+
+def keeping_other_columns(work: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Apply ``work``, which returns the columns it gets, while all columns it doesn't need have names of their own."""
+    names = [c if c in COLUMNS else f"other_column_{k}" for k, c in enumerate(docs.columns)]
+    return work(docs.toDF(*names)).toDF(*docs.columns)
+
+
 def keep_documents_with_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those in none of the languages that the labelled documents have."""
+    """Drop documents without a letter, and those in none of the languages that the labelled documents have.
+
+    Without any labelled document, all those with a letter stay.
+    """
     prepare(spark)
-    return language_id.in_a_learned_language(docs, language_id.learn_from_documents(docs))
+    return keeping_other_columns(lambda d: language_id.in_a_learned_language(d, language_id.learn_from_documents(d)), docs)
 
 
 def keep_one_of_similar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,15 +52,20 @@ def keep_one_of_similar_documents(spark: SparkSession, docs: DataFrame, folder:
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     prepare(spark)
-    marked = decontamination.mark_benchmark_words(docs, read_table(spark, folder, "benchmark"))
-    return marked.where(F.size("hits") == 0).select(docs.columns)
+    items = read_table(spark, folder, "benchmark")
+    clean = lambda d: decontamination.mark_benchmark_words(d, items).where(F.size("hits") == 0).select(d.columns)
+    return keeping_other_columns(clean, docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
     prepare(spark)
-    masked = personal_data.mask_personal_data(personal_data.find_personal_data(docs, into="personal_spans"), spans="personal_spans")
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+    def mask(d: DataFrame) -> DataFrame:
+        masked = personal_data.mask_personal_data(personal_data.find_personal_data(d, into="personal_spans"), spans="personal_spans")
+        return masked.withColumn("n_chars", F.length("text").cast(d.schema["n_chars"].dataType)).select(d.columns)
+
+    return keeping_other_columns(mask, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
