@@ -6,7 +6,7 @@ import ast
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,15 +36,36 @@ def decode_object(c, schema: str | T.StructType) -> Column:
     the rest of the object is kept. Fields absent from ``schema`` are ignored.
     """
     text = _col(c).cast("string")
-    parsed = F.from_json(text, with_corrupt_field(schema), {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    struct = as_struct(schema)
-    clean = F.struct(*[parsed[f.name].alias(f.name) for f in struct.fields])
+    return _trusted(_parsed(text, schema), is_json(text), text, schema)
+
+
+def _parsed(text: Column, schema: str | T.StructType) -> Column:
+    return F.from_json(text, with_corrupt_field(schema), {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
+def _trusted(parsed: Column, whole: Column, text: Column, schema: str | T.StructType) -> Column:
+    """The parsed struct where ``whole`` says that the text is one JSON value, and that is an object."""
+    clean = F.struct(*[parsed[f.name].alias(f.name) for f in as_struct(schema).fields])
     # a flagged row is kept when the flag came from a type mismatch, not from the syntax;
     # the syntax check runs only for flagged rows
-    usable = parsed.isNotNull() & is_json(text) & (parsed[CORRUPT_FIELD].isNull() | is_json_object(text))
+    usable = parsed.isNotNull() & whole & (parsed[CORRUPT_FIELD].isNull() | is_json_object(text))
     return F.when(usable, clean)
 
 
+def with_decoded_object(df: DataFrame, c: str, schema: str | T.StructType, name: str) -> DataFrame:
+    """Add ``decode_object(c, schema)`` as a column that is worked out once for each row.
+
+    The optimizer copies a column's expression to every place that uses it, and
+    parsing JSON for each of them costs far more than the rest of a job. It leaves
+    generated columns alone, so both steps are one-element arrays that are exploded.
+    """
+    text = F.col(c).cast("string")
+    steps = F.struct(_parsed(text, schema).alias("parsed"), is_json(text).alias("whole"))
+    parsed = df.withColumn("_json", F.explode(F.array(steps)))
+    decoded = _trusted(F.col("_json.parsed"), F.col("_json.whole"), text, schema)
+    return parsed.select(*[F.col(x) for x in df.columns if x != name], F.explode(F.array(decoded)).alias(name))
+
+
 def is_json_object(c) -> Column:
     """True when the text parses as a JSON object; false otherwise, NULL for NULL."""
     text = _col(c).cast("string")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore import session
@@ -30,6 +30,7 @@ from lakeshore.tables import read_table
 # Jobs that take (spark, folder of input tables); see lakeshore.cli.
 FOLDER_JOBS = (
     "activities_silver",
+    "athlete_weekly_training",
     "activity_topic_publish",
     "activity_topic_drain",
     "activity_message_lookup",
@@ -104,6 +105,34 @@ def silver_rows(feed: DataFrame) -> DataFrame:
     )
 
 
+def weekly_training(activities: DataFrame, weeks: int = 4) -> DataFrame:
+    """Totals per athlete and calendar week, with the distance of the last ``weeks`` weeks.
+
+    ``activities`` holds athlete_id, started (wall-clock time), distance, moving_time and
+    elevation_gain. The window runs over calendar weeks, not rows, so a week without
+    activities counts as nothing. Activities without a time form one group.
+    """
+    week = F.to_date(F.date_trunc("week", "started"))
+    totals = activities.groupBy("athlete_id", week.alias("week_start")).agg(
+        F.count("*").alias("activities"), F.sum("distance").alias("distance_meters"),
+        F.sum("moving_time").alias("moving_time_sec"), F.sum("elevation_gain").alias("elevation_gain_meters"),
+    )
+    days = F.datediff("week_start", F.lit("1970-01-01").cast("date"))
+    recent = Window.partitionBy("athlete_id").orderBy("day").rangeBetween(-7 * (weeks - 1), 0)
+    rolling = F.when(F.col("week_start").isNotNull(), F.sum("distance_meters").over(recent))
+    return totals.withColumn("day", days).withColumn(f"distance_{weeks}w_meters", rolling).drop("day")
+
+
+def athlete_weekly_training(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly training of every athlete from the latest copy of each activity."""
+    session.prepare(spark)
+    feed = read_table(spark, tables, "activity_feed").withColumn("athlete_id", F.col("athlete.id"))
+    columns = ["id", "dt", "kudos_count", "athlete_id", "start_date_local", "distance", "moving_time", "total_elevation_gain"]
+    latest = latest_per_key(feed.select(columns), ["id"], [F.col("dt"), F.col("kudos_count")])
+    return weekly_training(latest.select("athlete_id", parse_local_timestamp("start_date_local").alias("started"), "distance", "moving_time",
+                                         F.col("total_elevation_gain").alias("elevation_gain")))
+
+
 def append_new_activities(spark: SparkSession, silver: DataFrame, warehouse_path: str) -> DataFrame:
     """Append silver rows whose ``activity_id`` the warehouse lacks; returns them.
 
@@ -268,3 +297,19 @@ SELECT m."partition", m."offset", m.key, s.activity_id, s.activity_name, s.activ
 FROM msgs m LEFT JOIN silver s
   ON regexp_full_match(m.key, '-?[0-9]+') AND TRY_CAST(m.key AS BIGINT) = s.activity_id
 """
+
+ATHLETE_WEEKLY_TRAINING_SQL = """
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY dt DESC, kudos_count DESC NULLS LAST) AS n FROM activity_feed
+), weekly AS (
+  SELECT athlete.id AS athlete_id,
+         CAST(date_trunc('week', TRY_CAST(regexp_replace(start_date_local, '[Zz]$', '') AS TIMESTAMP)) AS DATE) AS week_start,
+         CAST(count(*) AS BIGINT) AS activities, sum(distance) AS distance_meters, CAST(sum(moving_time) AS BIGINT) AS moving_time_sec,
+         sum(total_elevation_gain) AS elevation_gain_meters
+  FROM latest WHERE n = 1 GROUP BY 1, 2
+)
+SELECT w.*, CASE WHEN w.week_start IS NOT NULL THEN
+         (SELECT sum(o.distance_meters) FROM weekly o WHERE o.athlete_id IS NOT DISTINCT FROM w.athlete_id
+          AND o.week_start BETWEEN w.week_start - INTERVAL 21 DAY AND w.week_start) END AS distance_4w_meters
+FROM weekly w
+"""

@@ -37,9 +37,9 @@ def load_monitoring_mart(spark: SparkSession, tables: str, mart_path: str | None
     session.prepare(spark)
     path = mart_path or session.new_location(spark, "mart-load-monitoring")
     rows = latest_log_rows(read_table(spark, tables, "mart_audit_log"))
-    sorted_partitioned_table(rows, path, ["datamart_name"], ["created_at"], mode="overwrite")
-    return spark.read.schema("load_date string, total_rows bigint, created_at string, datamart_name string") \
-        .parquet(path).select(*MONITORING_COLUMNS)
+    # a partition folder can't tell an empty name from NULL, so the column itself stays in the files
+    sorted_partitioned_table(rows.withColumn("mart_folder", F.col("datamart_name")), path, ["mart_folder"], ["created_at"], mode="overwrite")
+    return spark.read.schema("datamart_name string, load_date string, total_rows bigint, created_at string").parquet(path).select(*MONITORING_COLUMNS)
 
 
 def reconcile_counts(mart: DataFrame, audit: DataFrame, mart_name: str) -> DataFrame:

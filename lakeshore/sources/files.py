@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from lakeshore.sinks.files import CSV_TEXT
 
 
+# An empty field is NULL and a quoted empty one is the empty text. For the reader to tell
+# them apart, NULL needs a mark that no text holds: a character for private use.
+NO_VALUE = "\ue000"
+
+
 def _missing(exc: Exception) -> bool:
     text = str(exc)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
@@ -48,13 +53,13 @@ def json_scan(spark: SparkSession, path: str, schema: str, multiline: bool = Fal
 def csv_scan(spark: SparkSession, path: str, sep: str = ";", header: bool = True, schema: str | None = None) -> DataFrame:
     """Read delimited text; every column is a string unless a schema is declared.
 
-    Surrounding blanks and line breaks inside quoted text are kept, and an
-    empty field reads as NULL. A file is read by one task, since a line break
-    in it may not end a row.
+    Surrounding blanks and line breaks inside quoted text are kept. An empty
+    field reads as NULL, a quoted empty one (``""``) as the empty text. A file is
+    read by one task, since a line break in it may not end a row.
     """
     reader = (
         spark.read.option("sep", sep).option("header", header)
-        .options(**CSV_TEXT).option("multiLine", True)
+        .options(**CSV_TEXT).option("multiLine", True).option("nullValue", NO_VALUE)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
     )
     if schema:

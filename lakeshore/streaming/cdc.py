@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.functions.json import decode_object
+from lakeshore.functions.json import with_decoded_object
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 ROW_OPS = ("c", "u", "r", "d")
@@ -27,7 +27,7 @@ def envelope_schema(row_schema: str) -> str:
 
 def with_envelope(messages: DataFrame, row_schema: str, name: str = "env") -> DataFrame:
     """Add the decoded envelope; NULL for NULL, malformed or non-object values."""
-    return messages.withColumn(name, decode_object(F.col("value").cast("string"), envelope_schema(row_schema)))
+    return with_decoded_object(messages, "value", envelope_schema(row_schema), name)
 
 
 def once_per_offset(messages: DataFrame) -> DataFrame:

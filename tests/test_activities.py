@@ -1,9 +1,10 @@
 import datetime as dt
 import json
+import os
 
 from lakeshore.plans import activities as act
 from lakeshore.tables import TOPIC_MESSAGE_SCHEMA
-from tests.oracle import assert_same
+from tests.oracle import Oracle, assert_same
 
 
 def test_silver_matches_sql(spark, tables, oracle, scratch):
@@ -71,3 +72,19 @@ def test_silver_edge_cases(spark):
     assert out[1].start_lat is None and out[1].end_lon == 2.0 and out[1].activity_name == "Morning 🏃"
     assert out[2].start_datetime_local is None and out[2].start_lat == 3.0 and out[2].start_lon is None
     assert out[2].summary_polyline == ""
+
+
+def test_weekly_training_matches_sql(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        folder = f"{data_root}/{name}"
+        if os.path.isdir(folder):
+            assert_same(act.athlete_weekly_training(spark, folder), Oracle(folder), act.ATHLETE_WEEKLY_TRAINING_SQL,
+                        ["athlete_id", "week_start", "activities", "distance_meters", "moving_time_sec", "elevation_gain_meters", "distance_4w_meters"])
+
+
+def test_a_missing_week_adds_nothing(spark):
+    rows = [(1, dt.datetime(2026, 1, 5), 1.0), (1, dt.datetime(2026, 1, 11, 23), 2.0), (1, dt.datetime(2026, 1, 26), 4.0), (1, dt.datetime(2026, 2, 2), 8.0),
+            (1, dt.datetime(2026, 3, 2), None), (1, None, 16.0), (None, dt.datetime(2026, 1, 5), 32.0)]
+    df = spark.createDataFrame([(*r, 1, 0.0) for r in rows], "athlete_id long, started timestamp_ntz, distance double, moving_time long, elevation_gain double")
+    got = {(r["athlete_id"], str(r["week_start"])): r["distance_4w_meters"] for r in act.weekly_training(df).collect()}
+    assert got == {(1, "2026-01-05"): 3.0, (1, "2026-01-26"): 7.0, (1, "2026-02-02"): 12.0, (1, "2026-03-02"): None, (1, "None"): None, (None, "2026-01-05"): 32.0}

@@ -4,10 +4,13 @@ import datetime as dt
 
 from lakeshore.functions.json import decode_object, is_json, python_literal_to_json
 from lakeshore.plans import cards, installs
+from lakeshore.plans.monitoring import load_monitoring_mart
+from lakeshore.plans.orders import order_versions
 from lakeshore.sinks import versioned
 from lakeshore.sinks.files import csv_write, sorted_partitioned_table
 from lakeshore.sources.files import csv_scan
 from lakeshore.streaming.jobs import merge_latest
+from lakeshore.tables import AUDIT_LOG_SCHEMA
 
 RUN = dt.datetime(2026, 1, 3)
 TEXTS = [" a ", 'q"q', "b\\", "l\nm", "l\r\nm", "l\rm", None, "a,b;c", '"']
@@ -76,3 +79,24 @@ def test_json_is_one_whole_value(spark):
     assert {r["t"] for r in rows if r["o"] is not None} == {'{"a":1}', '{"a":1,"a":2}'}
     half = spark.createDataFrame([(r"{'a': '\ud800'}",)], "t string").select(python_literal_to_json("t")).first()[0]
     assert half == r'{"a": "\ud800"}'
+
+
+def test_empty_text_stays_apart_from_null(spark, scratch):
+    rows = [(1, "", None), (2, None, 5), (3, " ", 6), (None, '""', 7), (4, "a,\nb", None)]
+    csv_write(spark.createDataFrame(rows, "i int, t string, n int"), scratch + "/e", mode="overwrite")
+    assert sorted(map(tuple, csv_scan(spark, scratch + "/e", sep=",", schema="i int, t string, n int").collect()), key=str) == sorted(rows, key=str)
+    untyped = csv_scan(spark, scratch + "/e", sep=",").where("i = 1").first()
+    assert untyped["t"] == "" and untyped["n"] is None
+
+
+def test_monitoring_mart_keeps_empty_names(spark, scratch):
+    rows = [("", "2026-01-01", 1, "2026-01-01 00:00:00"), (None, "2026-01-01", 2, "2026-01-01 00:00:00"), ("a", "", 3, "x")]
+    spark.createDataFrame(rows, AUDIT_LOG_SCHEMA).write.parquet(f"{scratch}/mart_audit_log.parquet")
+    assert sorted(map(tuple, load_monitoring_mart(spark, scratch).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_change_messages_are_parsed_once(spark, tables):
+    """Each parser call stands once in the plan, however many fields are used."""
+    messages = spark.read.parquet(f"{tables}/change_messages.parquet")
+    plan = order_versions(messages)._jdf.queryExecution().executedPlan().toString()
+    assert 3 <= plan.count("from_json(") <= 8
