@@ -68,3 +68,18 @@ def test_made_up_words_are_less_likely_than_real_text(spark, tables):
     gibberish = per_token.pop(-1)
     assert sum(gibberish < x for x in per_token.values()) > 0.95 * len(per_token)
     assert gibberish < sum(per_token.values()) / len(per_token) - 1
+
+
+def test_frequent_words_and_pairs_are_split_over_shards(spark):
+    texts = ["the end"] * 300 + [f"the cat {k} saw the dog {k % 7} of the house" for k in range(600)] + [f"of the x{k}" for k in range(600)]
+    docs = list(enumerate(texts))
+    rows = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    keyed = rows.select(F.xxhash64("text").alias("key"), "text", (F.col("doc_id") % 5 != 0).alias("learn"))
+    total, _ = lm.count_tokens(keyed)
+    frequent = lm.frequent_tokens(keyed, total, 64)
+    assert len(frequent[False][0]) > 2 and len(frequent[True][0]) > 1
+    places = {r["shard"]: sum(len(t) // 4 for t in r["tokens"]) for r in lm.token_blocks(keyed, 64, frequent).groupBy("shard").agg(F.collect_list("tokens").alias("tokens")).collect()}
+    assert max(places.values()) < total / 10
+    expected = plain_scores(docs, lambda d: d % 5 == 0)
+    got = {r["doc_id"]: (not r["learn"], *tuple(r)[2:]) for r in lm.score_texts(rows, F.col("doc_id") % 5 != 0).select("doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score").collect()}
+    assert [(got[d], expected[d]) for d in expected if not same(got[d], expected[d])] == []
