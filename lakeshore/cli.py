@@ -28,8 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.plans import (
+    active_users,
     activities,
+    aftershocks,
     applications,
+    bank_lending,
     cards,
     change_topics,
     credit_leads,
@@ -41,7 +44,10 @@ from lakeshore.plans import (
     orders,
 )
 
-MODULES = (activities, applications, cards, change_topics, credit_leads, customs, earthquakes, installs, monitoring, orders)
+MODULES = (
+    active_users, activities, aftershocks, applications, bank_lending, cards, change_topics, credit_leads, customs, earthquakes,
+    installs, monitoring, orders,
+)
 
 
 # Jobs that work on given files, topics or databases.

@@ -15,6 +15,7 @@ would.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from lakeshore import session
 from lakeshore.functions.text import md5_hex
 from lakeshore.functions.time import parse_timestamp_text
 from lakeshore.operators.aggregates import rows_at_group_min
-from lakeshore.operators.incremental import new_keys_only
 from lakeshore.sinks.files import csv_write, sorted_partitioned_table
 from lakeshore.sources.files import csv_scan, parquet_if_exists
 from lakeshore.tables import read_table
@@ -211,6 +211,12 @@ def debit_card_mart_audit(spark: SparkSession, tables: str, run_time: _dt.dateti
 # Warehouse load
 
 
+def stored_dates(mart: DataFrame) -> set[str]:
+    """Load dates of the stored mart, taken from its folder names; no file is opened."""
+    names = (re.search("/partition_date=([^/]+)/", file) for file in mart.inputFiles())
+    return {name[1] for name in names if name} - {"__HIVE_DEFAULT_PARTITION__"}
+
+
 def load_new_dates(spark: SparkSession, mart_path: str, warehouse_path: str) -> DataFrame:
     """Append to the warehouse the mart rows of dates it does not hold at all.
 
@@ -221,8 +227,11 @@ def load_new_dates(spark: SparkSession, mart_path: str, warehouse_path: str) ->
     """
     mart = read_mart(spark, mart_path)
     warehouse = parquet_if_exists(spark, warehouse_path)
-    days = new_keys_only(mart.select("partition_date").distinct().withColumnRenamed("partition_date", "load_date"), warehouse, ["load_date"])
-    new_days = sorted(r["load_date"] for r in days.collect())  # one value for each day
+    new_days = sorted(stored_dates(mart))
+    if warehouse is not None and new_days:
+        months = sorted({day[:7] for day in new_days})
+        held = warehouse.where(F.col("load_month").isin(months)).select("load_date").distinct().collect()  # one value for each day
+        new_days = sorted(set(new_days) - {r["load_date"] for r in held})
     # fixed before the append, so the result is exactly the rows appended
     fresh = session.materialize(mart.where(F.col("partition_date").isin(new_days) & F.col("load_date").isNotNull()).drop("partition_date"))
     stored = fresh.withColumn("load_month", F.substring("load_date", 1, 7))

@@ -19,7 +19,7 @@ from lakeshore.functions.arrays import element
 from lakeshore.functions.text import has_token, normalized_hash, split_token
 from lakeshore.functions.time import millis_to_seconds_ts, millis_to_ts
 from lakeshore.operators.aggregates import latest_per_key
-from lakeshore.operators.incremental import days_after, hashed_lookup, target_max
+from lakeshore.operators.incremental import EMPTY_TARGET_DATE, days_after, hashed_lookup, target_max
 from lakeshore.operators.joins import lookup_join
 from lakeshore.sinks.days import DayTable
 from lakeshore.sinks.files import parquet_append, parquet_overwrite
@@ -123,15 +123,44 @@ def enriched_events(pages: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+EVENT_DATES_SCHEMA = "dt date, fetched_at timestamp, last_event date"
+
+
+def landed_days_after(spark: SparkSession, pages: DataFrame, index_path: str, last: _dt.date) -> list[_dt.date]:
+    """Landed days whose latest fetch holds events after ``last``.
+
+    An event's date can differ from the day it was requested for, so the stored
+    index notes the last event date of each fetch. Only fetches it doesn't know are
+    opened, and of them only the event times; of all others just ``dt`` and
+    ``fetched_at`` are read.
+    """
+    fetched = pages.groupBy("dt").agg(F.max("fetched_at").alias("fetched_at"))
+    index = parquet_if_exists(spark, index_path, EVENT_DATES_SCHEMA)
+    known = {(r["dt"], r["fetched_at"]): r["last_event"] for r in index.collect()} if index is not None else {}
+    current = {r["dt"]: r["fetched_at"] for r in fetched.where("dt is not null").collect()}  # one value for each day
+    unknown = [day for day, fetch in current.items() if (day, fetch) not in known]
+    if unknown:
+        date = F.to_date(millis_to_seconds_ts(_prop("time")))
+        dates = features(latest_fetch_pages(pages.where(F.col("dt").isin(unknown)))).groupBy("dt").agg(F.max(date).alias("last_event"))
+        found = {r["dt"]: r["last_event"] for r in dates.collect()}
+        rows = [(day, current[day], found.get(day)) for day in unknown]
+        spark.createDataFrame(rows, EVENT_DATES_SCHEMA).coalesce(1).write.mode("append").parquet(index_path)
+        known |= {(day, fetch): event for day, fetch, event in rows}
+    return sorted(day for day, fetch in current.items() if (known[day, fetch] or last) > last)
+
+
 def load_new_days(spark: SparkSession, pages: DataFrame, regions: DataFrame, warehouse_path: str) -> DataFrame:
     """Append to the warehouse the enriched events of days after its last day.
 
     The warehouse's greatest ``load_date`` is read first; a missing table,
-    NULL or 1970-01-01 mean empty, so every day loads. Returns the rows
-    appended. Errors propagate: a failed load must fail the run.
+    NULL or 1970-01-01 mean empty, so every day loads. Otherwise an index beside the
+    warehouse's files tells which landed days hold newer events, and only those are
+    flattened. Returns the rows appended. Errors propagate: a failed load must fail the run.
     """
     warehouse = parquet_if_exists(spark, warehouse_path)
     last = target_max(warehouse, "load_date")
+    if last is not None and last != EMPTY_TARGET_DATE:
+        pages = pages.where(F.col("dt").isin(landed_days_after(spark, pages, f"{warehouse_path}/_event_dates", last)))
     rows = session.materialize(days_after(enriched_events(pages, regions), "load_date", last))
     parquet_append(rows, warehouse_path)
     return rows

@@ -91,6 +91,20 @@ def test_load_new_days(spark, scratch):
     assert eq.load_new_days(spark, pages, regions, wh2).where(F.col("id") == "e0").count() == 1
 
 
+def test_loaded_days_are_not_opened_again(spark, tables, scratch):
+    pages = spark.read.parquet(f"{tables}/quake_pages.parquet")
+    last, index = dt.date(2026, 2, 15), f"{scratch}/index"
+    flat = eq.staged_features(pages).where(F.col("load_date") > F.lit(last))
+    expected = sorted(r[0] for r in eq.features(eq.latest_fetch_pages(pages)).select("dt", "f.id").join(flat, "id").select("dt").distinct().collect())
+    found = eq.landed_days_after(spark, pages, index, last)
+    assert set(expected) <= set(found) and min(found) >= last
+    # With all features gone, the answer can come from the index alone.
+    emptied = pages.withColumn("features", F.expr("filter(features, f -> false)"))
+    assert eq.landed_days_after(spark, emptied, index, last) == found
+    refetched = emptied.withColumn("fetched_at", F.when(F.col("dt") == F.lit(found[-1]), F.col("fetched_at") + F.expr("interval 1 day")).otherwise(F.col("fetched_at")))
+    assert eq.landed_days_after(spark, refetched, index, last) == found[:-1]
+
+
 def test_daily_flatten_from_landing_matches_table(spark, tables, scratch):
     from lakeshore.plans.landing import read_landed_day
     from lakeshore.sinks.files import json_lines_replace_partitions
