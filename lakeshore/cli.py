@@ -33,6 +33,7 @@ from lakeshore.plans import (
     aftershocks,
     applications,
     bank_lending,
+    card_files,
     cards,
     change_topics,
     credit_leads,
@@ -45,7 +46,7 @@ from lakeshore.plans import (
 )
 
 MODULES = (
-    active_users, activities, aftershocks, applications, bank_lending, cards, change_topics, credit_leads, customs, earthquakes,
+    active_users, activities, aftershocks, applications, bank_lending, card_files, cards, change_topics, credit_leads, customs, earthquakes,
     installs, monitoring, orders,
 )
 
