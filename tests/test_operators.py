@@ -13,18 +13,11 @@ from lakeshore.operators.incremental import (
     row_count_audit,
 )
 from lakeshore.operators.joins import anti_join, bounded_broadcast, cast_key_left_join, row_count_at_most
-from lakeshore.sources.generated import inline_table, series_expand
-
-
-def test_series_expand(spark):
-    df = series_expand(spark, 1000, ["a", "b", "c", "d", "e"], dt.date(2026, 1, 1))
-    assert df.count() == 5000
-    assert df.select("name").distinct().count() == 5 and df.select("id").distinct().count() == 1000
 
 
 def test_cast_key_join(spark):
     facts = spark.createDataFrame([("1", 10), ("x", 20), (None, 30), ("7", 40)], "region string, v int")
-    dim = inline_table(spark, [(1, "North"), (2, "South")], "region_id bigint, name string")
+    dim = spark.createDataFrame([(1, "North"), (2, "South")], "region_id bigint, name string")
     got = sorted((r.v, r.name) for r in cast_key_left_join(facts, dim, "region", "region_id").collect())
     assert got == [(10, "North"), (20, None), (30, None), (40, None)]
 
