@@ -8,7 +8,7 @@ again finds nothing left to do.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,10 @@ from lakeshore.operators.joins import bounded_broadcast
 from lakeshore.sinks.days import Day, DayTable
 
 ROWS_PER_FILE = 1_000_000
+ROWS_PER_TASK = 2_000_000  # compared by one task
 
 
-def on_days(column: str, days: Sequence[Day]) -> Column:
+def on_days(column: str, days: Collection[Day]) -> Column:
     """Whether a row's day is one of ``days``; NULL is the day of rows without one."""
     known = [day for day in days if day is not None]
     found = F.col(column).isin(known) if known else F.lit(False)
@@ -53,15 +54,19 @@ def compact(table: DayTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     return spark.createDataFrame(report, f"{column} date, row_count bigint, files_before bigint, files_after bigint")
 
 
-def differing_days(table: DayTable, source: DataFrame) -> list[Day]:
-    """Days whose rows differ between table and source, found by row counts and checksums."""
+def differing_days(table: DayTable, source: DataFrame) -> dict[Day, int]:
+    """Days whose rows differ between table and source, found by row counts and checksums.
+
+    Each comes with its number of rows in both together.
+    """
     columns = sorted(c for c in source.columns if c != table.column)
     # NULLs don't change a hash, so they are hashed as flags too
     checksum = F.sum(F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)"))
     day = F.col(table.column).alias("day")
     sides = [df.groupBy(day).agg(F.count("*").alias("rows"), checksum.alias("checksum")) for df in (source, table.read())]
     both = sides[0].unionByName(sides[1]).groupBy("day", "rows", "checksum").count()
-    return [r["day"] for r in both.where(F.col("count") < 2).select("day").distinct().collect()]
+    different = both.where(F.col("count") < 2).groupBy("day").agg(F.sum("rows").alias("rows"))
+    return {r["day"]: r["rows"] for r in different.collect()}
 
 
 def reconcile(table: DayTable, source: DataFrame) -> DataFrame:
@@ -75,10 +80,12 @@ def reconcile(table: DayTable, source: DataFrame) -> DataFrame:
     days = differing_days(table, source)
     columns = [c for c in source.columns if c != table.column]
     wanted = source.where(on_days(table.column, days))
-    side = lambda df, here: df.groupBy(*columns).agg(F.count("*").alias("n")).select(
-        *columns, *[(F.col("n") if name == here else F.lit(0)).cast("bigint").alias(name) for name in ("source_rows", "lake_rows")])
-    counts = side(wanted, "source_rows").unionByName(side(table.read(days), "lake_rows"))
-    counts = counts.groupBy(*columns).agg(F.sum("source_rows").alias("source_rows"), F.sum("lake_rows").alias("lake_rows"))
+    side = lambda df, *here: df.select(*columns, *[F.lit(n).cast("bigint").alias(name) for n, name in zip(here, ("source_rows", "lake_rows"))])
+    both = side(wanted, 1, 0).unionByName(side(table.read(days), 0, 1))
+    # nearly every row is distinct, so counting before the shuffle would only keep whole files in memory
+    tasks = max(table.spark.sparkContext.defaultParallelism, -(-sum(days.values()) // ROWS_PER_TASK))
+    counts = both.repartition(tasks, *columns).groupBy(*columns).agg(
+        F.sum("source_rows").alias("source_rows"), F.sum("lake_rows").alias("lake_rows"))
     different = session.materialize(counts.where("source_rows <> lake_rows"))
     if days:
         table.replace(wanted, days)

@@ -136,3 +136,15 @@ def test_days_without_a_date_are_matched(spark):
     picked = lambda days: {r[0] for r in df.where(upkeep.on_days("day", days)).collect()}
     assert picked([None]) == {None} and picked([]) == set() and picked([DAYS[0], None]) == {DAYS[0], None}
     assert {r[0] for r in df.where(~F.coalesce(upkeep.on_days("day", [DAYS[0]]), F.lit(False))).collect()} == {DAYS[1], None}
+
+
+def test_large_comparisons_are_split_over_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upkeep, "ROWS_PER_TASK", 2)
+    table = installs.install_lake(spark, f"{scratch}/lake")
+    source = rows_of(spark, [(user, "iOS", T(2026, 1, 1, 9)) for user in range(200)] + [(None, None, None)] * 3)
+    table.append(source.where("user_id <> 7"))
+    assert upkeep.differing_days(table, source) == {DAYS[0]: 399, None: 3}
+    different = upkeep.reconcile(table, source)
+    assert different.rdd.getNumPartitions() == 201
+    assert sorted(map(tuple, different.collect()), key=str) == [(7, "iOS", T(2026, 1, 1, 9), 1, 0), (None, None, None, 3, 0)]
+    assert held(table.read()) == held(source)
