@@ -9,6 +9,8 @@ install time. A missing or empty lake table means a first, full load.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,6 +124,12 @@ def installs_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text holds a line break, so that lines of its CSV export aren't always rows."""
+    texts = [F.col(name).rlike("[\\r\\n]") for name, kind in df.dtypes if kind == "string"]
+    return bool(texts) and not df.where(reduce(or_, texts)).isEmpty()
+
+
 def export_layout(df: DataFrame, path: str, layout: str, partition_col: str = "event_date") -> None:
     """Write comma CSV with header in one of three layouts.
 
@@ -151,12 +159,13 @@ def export_layout(df: DataFrame, path: str, layout: str, partition_col: str = "e
     )
 
 
-def read_layout(spark: SparkSession, path: str, day: _dt.date) -> DataFrame:
+def read_layout(spark: SparkSession, path: str, day: _dt.date, line_breaks: bool = True) -> DataFrame:
     """Read one exported layout back with declared types, keeping one day.
 
-    For the partitioned layouts the day filter prunes to one folder.
+    For the partitioned layouts the day filter prunes to one folder. Without
+    ``line_breaks`` in the text, several tasks share a large file.
     """
-    df = csv_scan(spark, path, sep=",", header=True, schema=APP_INSTALLS_SCHEMA + ", event_date date")
+    df = csv_scan(spark, path, sep=",", header=True, schema=APP_INSTALLS_SCHEMA + ", event_date date", line_breaks=line_breaks)
     return df.where(F.col("event_date") == F.lit(day))
 
 
@@ -166,11 +175,12 @@ def installs_csv_layout_export(spark: SparkSession, tables: str, day: _dt.date =
     session.prepare(spark)
     root = export_root or session.new_location(spark, "export-app-installs")
     installs = with_event_date(read_table(spark, tables, "app_installs"))
+    line_breaks = has_line_breaks(installs)
     parts = []
     for layout in LAYOUTS:
         path = f"{root}/{layout}"
         export_layout(installs, path, layout)
-        parts.append(read_layout(spark, path, day).select(F.lit(layout).alias("layout"), *LAKE_COLUMNS))
+        parts.append(read_layout(spark, path, day, line_breaks).select(F.lit(layout).alias("layout"), *LAKE_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

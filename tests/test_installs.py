@@ -94,3 +94,27 @@ def test_incremental_loads_equal_one_full_load(spark, tables, scratch):
 def test_os_normalized_matches_sql(spark, tables, oracle):
     assert_same(installs.installs_os_normalized(spark, tables), oracle, installs.INSTALLS_OS_NORMALIZED_SQL,
                 ["os_key", "installs", "variants"])
+
+
+def test_large_single_file_is_read_by_many_tasks_unless_text_has_line_breaks(spark, scratch):
+    day = dt.date(2026, 2, 14)
+    plain = installs.with_event_date(spark.range(20_000).selectExpr(
+        "cast(id as int) user_id", "' \"iOS\", ' os", "timestamp_ntz'2026-02-14 01:02:03.000004' ts"))
+    broken = installs.with_event_date(_installs(spark, [(1, "a\n2,b", dt.datetime(2026, 2, 14)), (3, None, dt.datetime(2026, 2, 14))]))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        for name, df, shared in (("plain", plain, True), ("broken", broken, False), ("empty", plain.where("user_id < 0"), True)):
+            for layout in installs.LAYOUTS:
+                path = f"{scratch}/{name}/{layout}"
+                installs.export_layout(df, path, layout)
+                line_breaks = installs.has_line_breaks(df)
+                assert line_breaks is not shared
+                if name == "empty" and layout != "single":
+                    continue  # no folder of a day was written
+                back = installs.read_layout(spark, path, day, line_breaks)
+                assert sorted(map(str, back.collect())) == sorted(map(str, df.collect())), (name, layout)
+                if (name, layout) == ("plain", "single"):
+                    assert back.rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
